@@ -73,3 +73,12 @@ ENVELOPE_SCHEMA = StructType(
         StructField("timestampType", IntegerType(), True),
     ]
 )
+
+# A landed lake row: the message identity plus the raw event fields (``dt`` is the folder).
+LANDED_EVENT_SCHEMA = StructType(
+    [
+        StructField("source_partition", IntegerType(), True),
+        StructField("source_offset", LongType(), True),
+    ]
+    + RAW_EVENT_SCHEMA.fields
+)

@@ -14,6 +14,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from clickpath.schemas import RAW_EVENT_SCHEMA
 from clickpath.session import use_utc
+from clickpath.sources.layout import cluster_for_write
 
 SINK_LOG = "_spark_metadata"
 
@@ -54,17 +55,19 @@ def scan_lake(spark: SparkSession, root: str, schema=RAW_EVENT_SCHEMA) -> DataFr
     return reader.json(root)
 
 
-def write_lake(df: DataFrame, root: str, mode: str = "append", max_records_per_file: int = 1_000_000) -> None:
+def write_lake(df: DataFrame, root: str, mode: str = "append", max_records_per_file: int = 1_000_000,
+               files_per_hour: int = 1) -> None:
     """Write events as JSON under ``dt=<hour>`` folders of a batch-owned root.
 
-    Rows are clustered by ``dt`` first so each task writes few folders and
-    each folder gets few files.  Nulls are written as JSON null.
+    Rows are clustered by ``dt`` first so each folder gets few files; raise
+    ``files_per_hour`` for hours too large for one task.  Nulls are written as
+    JSON null.
     """
     spark = df.sparkSession
     if is_streamed_root(spark, root):
         raise ValueError(f"{root} is owned by a streaming landing query; publish to the topic instead")
     (
-        df.repartition("dt")
+        cluster_for_write(df, "dt", files_per_hour)
         .write.mode(mode)
         .option("ignoreNullFields", "false")
         .option("maxRecordsPerFile", max_records_per_file)
