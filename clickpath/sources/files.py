@@ -30,7 +30,10 @@ READ_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
-    "nullValue": "",
+    # Unquoted empty fields become this marker inside the parser and then null;
+    # a quoted empty field ("") stays an empty string.  The marker is a NUL
+    # character, which exported text does not contain.
+    "nullValue": "\u0000",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
