@@ -51,20 +51,31 @@ def event_time(text: str | Column) -> Column:
     return F.when(t.rlike(STRICT_TIME_PATTERN), t.try_cast("timestamp"))
 
 
-def is_routable(text: str | Column) -> Column:
-    """True when routing can place the time text in an hour (null text is false)."""
+def routable_parts(text: str | Column) -> Column:
+    """``[date, hour, minute, second]`` of a routable time text (missing parts empty), else null.
+
+    One regex match splits the text; a calendar check of the normalised
+    ``yyyy-MM-dd HH:mm:ss`` rejects dates such as February 30.
+    """
     t = _col(text)
-    date = F.regexp_extract(t, ROUTABLE_TIME_PATTERN, 1)
-    hh = F.regexp_extract(t, ROUTABLE_TIME_PATTERN, 2)
-    mm = F.regexp_extract(t, ROUTABLE_TIME_PATTERN, 3)
-    ss = F.regexp_extract(t, ROUTABLE_TIME_PATTERN, 4)
+    parts = F.split(F.regexp_replace(t, ROUTABLE_TIME_PATTERN, "$1|$2|$3|$4"), r"\|")
 
-    def part(c: Column) -> Column:
-        return F.when(c == "", F.lit("00")).otherwise(c)
+    def part(i: int) -> Column:
+        return F.when(parts[i] == "", F.lit("00")).otherwise(parts[i])
 
-    normal = F.concat(date, F.lit(" "), part(hh), F.lit(":"), part(mm), F.lit(":"), part(ss))
+    normal = F.concat(parts[0], F.lit(" "), part(1), F.lit(":"), part(2), F.lit(":"), part(3))
     valid = F.try_to_timestamp(normal, F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull()
-    return F.coalesce(t.rlike(ROUTABLE_TIME_PATTERN) & valid, F.lit(False))
+    return F.when(t.rlike(ROUTABLE_TIME_PATTERN) & valid, parts)
+
+
+def is_routable(text: str | Column) -> Column:
+    """True when routing can place the time text in an hour (null text is false)."""
+    return F.coalesce(routable_parts(text).isNotNull(), F.lit(False))
+
+
+def hour_key_of_parts(parts: Column) -> Column:
+    """The hour key from :func:`routable_parts`; a bare date gives hour ``00``."""
+    return F.concat(parts[0], F.lit("-"), F.when(parts[1] == "", F.lit("00")).otherwise(parts[1]))
 
 
 def hour_key(text: str | Column) -> Column:
@@ -72,10 +83,7 @@ def hour_key(text: str | Column) -> Column:
 
     The date and hour are taken as written; a bare date gives hour ``00``.
     """
-    t = _col(text)
-    hh = F.regexp_extract(t, ROUTABLE_TIME_PATTERN, 2)
-    key = F.concat(F.substring(t, 1, 10), F.lit("-"), F.when(hh == "", F.lit("00")).otherwise(hh))
-    return F.when(is_routable(t), key)
+    return hour_key_of_parts(routable_parts(text))
 
 
 def dt_day(dt: str | Column = "dt") -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickpath.functions.events import hour_key, is_routable
+from clickpath.functions.events import hour_key_of_parts, routable_parts
 from clickpath.functions.text import INTEGER_PATTERN, json_string
 
 # Reasons a message cannot land, in the order they are tested.
@@ -24,6 +24,19 @@ def _json_type(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
+def _materialize(df: DataFrame, **exprs: Column) -> DataFrame:
+    """Add columns computed once per row.
+
+    A filter on a derived column is normally pushed below the projection that
+    derives it, with the expression copied into the filter; for a JSON parse
+    that means parsing again at every use.  Columns produced by a generator
+    (``inline`` of a one-element array) cannot be inlined that way, so each
+    expression here is evaluated exactly once per row.
+    """
+    packed = F.struct(*[e.alias(name) for name, e in exprs.items()])
+    return df.select("*", F.inline(F.array(packed)))
+
+
 def with_decoded_payload(df: DataFrame, value: str = "value") -> DataFrame:
     """Add ``reason`` and the decoded event fields of each message.
 
@@ -33,22 +46,23 @@ def with_decoded_payload(df: DataFrame, value: str = "value") -> DataFrame:
     raw = F.col(value)
     text = raw.cast("string")
     utf8 = F.is_valid_utf8(text)
-    staged = df.withColumn("__text", F.when(utf8, text)).withColumn(
-        "__v", F.try_parse_json(F.col("__text"))
-    )
+    staged = _materialize(df.withColumn("__text", F.when(utf8, text)), __v=F.try_parse_json(F.col("__text")))
     v = F.col("__v")
     ts_v = F.variant_get(v, "$.timestamp", "variant")
     ts_is_string = _json_type(ts_v) == F.lit("STRING")
     ts_text = F.when(ts_is_string, F.variant_get(v, "$.timestamp", "string"))
     is_object = v.isNotNull() & F.ltrim(F.col("__text")).startswith("{")
+    staged = _materialize(staged, __ts=ts_text)
+    staged = staged.withColumn("__parts", routable_parts(F.col("__ts")))
     reason = (
         F.when(raw.isNotNull() & ~utf8, F.lit("invalid_utf8"))
         .when(~F.coalesce(is_object, F.lit(False)), F.lit("bad_json"))
         .when(~F.coalesce(ts_is_string, F.lit(False)), F.lit("missing_timestamp"))
-        .when(~is_routable(ts_text), F.lit("bad_timestamp"))
+        .when(F.col("__parts").isNull(), F.lit("bad_timestamp"))
     )
-    staged = staged.withColumn("__ts", ts_text).withColumn("reason", reason)
-    ok = F.col("reason").isNull()
+    out_cols = ("reason", "dt", "user_id", "product_id", "action", "timestamp")
+    staged = staged.drop(*[c for c in out_cols if c in staged.columns]).withColumn("__reason", reason)
+    ok = F.col("__reason").isNull()
 
     def string_field(name: str) -> Column:
         fv = F.variant_get(v, f"$.{name}", "variant")
@@ -58,14 +72,17 @@ def with_decoded_payload(df: DataFrame, value: str = "value") -> DataFrame:
     product_id = F.when(
         ok & _json_type(pid_v).isin(*_INTEGRAL), F.try_variant_get(v, "$.product_id", "int")
     )
-    return (
-        staged.withColumn("dt", F.when(ok, hour_key(F.col("__ts"))))
-        .withColumn("user_id", string_field("user_id"))
-        .withColumn("product_id", product_id)
-        .withColumn("action", string_field("action"))
-        .withColumn("timestamp", F.when(ok, F.col("__ts")))
-        .drop("__text", "__v", "__ts")
+    decoded = _materialize(
+        staged,
+        reason=F.col("__reason"),
+        dt=F.when(ok, hour_key_of_parts(F.col("__parts"))),
+        user_id=string_field("user_id"),
+        product_id=product_id,
+        action=string_field("action"),
+        timestamp=F.when(ok, F.col("__ts")),
     )
+    keep = [c for c in df.columns if c not in out_cols]
+    return decoded.select(*keep, *out_cols)
 
 
 def event_json(

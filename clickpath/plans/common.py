@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickpath.operators.cleaning import drop_incomplete
-from clickpath.sources.tables import read_table
+from clickpath.sources.tables import read_table, spread_small_input
 
 LAKE_COLUMNS = ["dt", "user_id", "product_id", "action", "timestamp"]
 
@@ -29,7 +29,7 @@ def catalog(spark: SparkSession, root: str) -> DataFrame:
 
 def messages(spark: SparkSession, root: str) -> DataFrame:
     """The event topic, as read from the broker."""
-    return read_table(spark, root, "click_messages")
+    return spread_small_input(read_table(spark, root, "click_messages"))
 
 
 def batches(spark: SparkSession, root: str) -> DataFrame:

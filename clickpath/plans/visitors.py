@@ -14,13 +14,14 @@ from clickpath.operators.cleaning import with_event_time
 from clickpath.operators.sessions import consecutive_gaps, sessionize
 from clickpath.plans.common import complete_lake
 from clickpath.plans.sql import COMPLETE, STRICT_TIME
+from clickpath.sources.tables import spread_small_input
 
 _WITH_TIME = f"SELECT *, {STRICT_TIME} AS event_time FROM lake_events WHERE {COMPLETE}"
 _TIMED = f"SELECT * FROM ({_WITH_TIME}) WHERE event_time IS NOT NULL"
 
 
 def _timed(spark: SparkSession, root: str) -> DataFrame:
-    return with_event_time(complete_lake(spark, root)).where(F.col("event_time").isNotNull())
+    return with_event_time(spread_small_input(complete_lake(spark, root))).where(F.col("event_time").isNotNull())
 
 
 def _is(action: str) -> F.Column:

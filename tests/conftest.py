@@ -41,6 +41,7 @@ def spark():
         .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
         .config("spark.hadoop.mapreduce.fileoutputcommitter.algorithm.version", "2")
+        .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", "16")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
