@@ -124,6 +124,33 @@ FROM ({ACTIVITY}) GROUP BY category
 """
 
 
+def category_price_band_activity(spark: SparkSession, root: str, band_width: float = 100.0) -> DataFrame:
+    """The flagship counts totalled by catalog category and price band.
+
+    A band is the half-open price range ``[low, low + band_width)`` with
+    ``low`` a multiple of ``band_width``; rows whose price is unreadable fall
+    in a null band, and a null category is a group of its own.  Grouping
+    runs on the per-product result, so its input is bounded by the catalog.
+    """
+    low = (F.floor(F.col("price") / F.lit(band_width)) * F.lit(band_width)).cast("double")
+    return (
+        product_activity_result(spark, root)
+        .withColumn("price_band_low", low)
+        .groupBy("category", "price_band_low")
+        .agg(F.sum("click_count").alias("event_count"), F.countDistinct("product_id").alias("products"))
+        .withColumn("price_band_high", F.col("price_band_low") + F.lit(band_width))
+        .select("category", "price_band_low", "price_band_high", "event_count", "products")
+    )
+
+
+CATEGORY_PRICE_BAND_ACTIVITY_SQL = f"""
+WITH a AS (SELECT *, CAST(floor(price / 100.0) * 100.0 AS DOUBLE) AS price_band_low FROM ({ACTIVITY}))
+SELECT category, price_band_low, price_band_low + 100.0 AS price_band_high,
+       sum(click_count) AS event_count, count(DISTINCT product_id) AS products
+FROM a GROUP BY category, price_band_low
+"""
+
+
 def enriched_events(spark: SparkSession, root: str) -> DataFrame:
     """Every complete event with the attributes of each catalog row of its product."""
     from clickpath.operators.activity import enriched_events as attach

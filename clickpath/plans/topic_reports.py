@@ -55,6 +55,28 @@ def event_lateness_report(spark: SparkSession, root: str, late_seconds: int = 36
     )
 
 
+def hourly_reject_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per broker hour (UTC) and reject reason: all messages of the hour, rejected ones and their share.
+
+    The hour is the broker's receive time, taken before decoding replaces
+    ``timestamp`` with the event's own time.  One aggregation over (hour,
+    reason) does the work; the hour totals are a window over that small
+    result.  Hours without a reject give no row.
+    """
+    per_reason = (
+        with_decoded_payload(messages(spark, root).withColumn("hour", F.date_trunc("hour", "timestamp")))
+        .groupBy("hour", "reason")
+        .agg(F.count(F.lit(1)).alias("rejected"))
+    )
+    total = F.sum("rejected").over(Window.partitionBy("hour"))
+    return (
+        per_reason.withColumn("messages", total)
+        .where(F.col("reason").isNotNull())
+        .select("hour", "reason", "messages", "rejected",
+                (F.col("rejected") / F.col("messages")).alias("reject_share"))
+    )
+
+
 def _landable(spark: SparkSession, root: str) -> DataFrame:
     return with_decoded_payload(messages(spark, root)).where(F.col("reason").isNull())
 

@@ -266,3 +266,24 @@ def test_co_click_components(spark, odd):
     want = {n: (min(g), len(g)) for g in groups.values() for n in g}
     got = {r.product_id: (r.component_id, r.component_size) for r in co_clicks.co_click_components(spark, odd).collect()}
     assert got == want
+
+
+def test_hourly_reject_rate(spark, odd):
+    out = topic_reports.hourly_reject_rate(spark, odd).select(
+        F.date_format("hour", "yyyy-MM-dd HH").alias("hour"), "reason", "messages", "rejected", "reject_share"
+    )
+    got = {(r.hour, r.reason): (r.messages, r.rejected, r.reject_share) for r in out.collect()}
+    per_hour = collections.Counter()
+    per_reason = collections.Counter()
+    for m in brute.table(odd, "click_messages"):
+        hour = m["timestamp"].replace(tzinfo=None).strftime("%Y-%m-%d %H")
+        per_hour[hour] += 1
+        reason = brute.decode(m["value"])[0]
+        if reason is not None:
+            per_reason[(hour, reason)] += 1
+    assert per_reason, "the odd tables hold rejected messages"
+    want = {(h, r): (per_hour[h], n, n / per_hour[h]) for (h, r), n in per_reason.items()}
+    assert set(got) == set(want)
+    for k, (msgs, rej, share) in want.items():
+        assert got[k][:2] == (msgs, rej)
+        assert abs(got[k][2] - share) < 1e-12

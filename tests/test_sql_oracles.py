@@ -15,6 +15,7 @@ CASES = {
     "product_activity_load": (a.product_activity_load, a.PRODUCT_ACTIVITY_LOAD_SQL),
     "product_activity_for_hours": (a.product_activity_for_hours, a.PRODUCT_ACTIVITY_FOR_HOURS_SQL),
     "category_activity": (a.category_activity, a.CATEGORY_ACTIVITY_SQL),
+    "category_price_band_activity": (a.category_price_band_activity, a.CATEGORY_PRICE_BAND_ACTIVITY_SQL),
     "enriched_events": (a.enriched_events, a.ENRICHED_EVENTS_SQL),
     "etl_stage_counts": (a.etl_stage_counts, a.ETL_STAGE_COUNTS_SQL),
     "top_products_per_category": (a.top_products_per_category, a.TOP_PRODUCTS_PER_CATEGORY_SQL),
