@@ -6,14 +6,15 @@ does not parse strictly are left out where stated).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickpath.functions.events import week_start
+from clickpath.functions.events import dt_day, week_start
 from clickpath.operators.cleaning import with_event_time
 from clickpath.operators.sessions import consecutive_gaps, sessionize
-from clickpath.plans.common import complete_lake
-from clickpath.plans.sql import COMPLETE, STRICT_TIME
+from clickpath.operators.joins import join_dimension
+from clickpath.plans.common import catalog, complete_lake
+from clickpath.plans.sql import COMPLETE, DT_DAY, STRICT_TIME
 from clickpath.sources.tables import spread_small_input
 
 _WITH_TIME = f"SELECT *, {STRICT_TIME} AS event_time FROM lake_events WHERE {COMPLETE}"
@@ -194,3 +195,77 @@ SELECT c.cohort_week, CAST((a.week - c.cohort_week) / 7 AS INTEGER) AS week_offs
        (SELECT count(*) FROM c c2 WHERE c2.cohort_week = c.cohort_week) AS cohort_users
 FROM a JOIN c USING (user_id) GROUP BY 1, 2
 """
+
+
+def user_product_affinity_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far each visitor's category mix moves between consecutive active months.
+
+    A visitor's mix in a month is the share of their enriched events (complete
+    events joined to each catalog row of the product) in each catalog
+    category, a null category being one of its own.  ``drift`` is the total
+    variation distance between the mix of a month and that of the visitor's
+    previous active month: half the summed absolute share changes, from 0
+    (same mix) to 1 (no category in common).  A visitor's first month has no
+    row.
+
+    Events are counted per (visitor, month, product) before the catalog join,
+    so a crawler's millions of events become at most one row per product and
+    month; every later step works on (visitor, month, category) rows.  The
+    previous month's shares are carried forward as negative shares and summed
+    with the current ones, so no category-by-category join is needed.
+    """
+    month = F.trunc(dt_day("dt"), "month")
+    per_product = complete_lake(spark, root).groupBy("user_id", month.alias("month"), "product_id").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    cats = catalog(spark, root).select("product_id", "category")
+    mix = join_dimension(per_product, cats, "product_id").groupBy("user_id", "month", "category").agg(
+        F.sum("n").alias("n")
+    )
+    mix = mix.withColumn("events", F.sum("n").over(Window.partitionBy("user_id", "month"))).withColumn(
+        "share", F.col("n") / F.col("events")
+    )
+    by_month = Window.partitionBy("user_id").orderBy("month")
+    months = (
+        mix.select("user_id", "month", "events").distinct()
+        .withColumn("previous_month", F.lag("month").over(by_month))
+        .withColumn("previous_events", F.lag("events").over(by_month))
+        .where(F.col("previous_month").isNotNull())
+    )
+    current = mix.select("user_id", "month", "category", "share")
+    carried = (
+        months.select("user_id", "month", F.col("previous_month").alias("from_month"))
+        .join(mix.select("user_id", F.col("month").alias("from_month"), "category", "share"),
+              ["user_id", "from_month"])
+        .select("user_id", "month", "category", (-F.col("share")).alias("share"))
+    )
+    change = current.unionByName(carried).groupBy("user_id", "month", "category").agg(
+        F.abs(F.sum("share")).alias("change")
+    )
+    drift = change.groupBy("user_id", "month").agg((F.sum("change") / 2).alias("drift"))
+    return months.join(drift, ["user_id", "month"]).select(
+        "user_id", "month", "previous_month", "events", "previous_events", "drift"
+    )
+
+
+# The same distance stated as one minus the overlap of the two mixes.
+USER_PRODUCT_AFFINITY_DRIFT_SQL = f"""
+WITH mix AS (
+  SELECT e.user_id, CAST(date_trunc('month', {DT_DAY.replace('dt', 'e.dt')}) AS DATE) AS month, p.category, count(*) AS n
+  FROM lake_events e JOIN product_catalog p ON p.product_id = e.product_id
+  WHERE e.user_id IS NOT NULL AND e.product_id IS NOT NULL AND e.action IS NOT NULL AND e."timestamp" IS NOT NULL
+  GROUP BY ALL),
+s AS (SELECT *, n / sum(n) OVER (PARTITION BY user_id, month) AS share,
+             sum(n) OVER (PARTITION BY user_id, month) AS events FROM mix),
+m AS (SELECT user_id, month, events,
+             lag(month) OVER (PARTITION BY user_id ORDER BY month) AS previous_month,
+             lag(events) OVER (PARTITION BY user_id ORDER BY month) AS previous_events
+      FROM (SELECT DISTINCT user_id, month, events FROM s)),
+o AS (SELECT m.user_id, m.month, sum(least(a.share, b.share)) AS overlap
+      FROM m JOIN s a ON a.user_id = m.user_id AND a.month = m.month
+             JOIN s b ON b.user_id = m.user_id AND b.month = m.previous_month
+                      AND a.category IS NOT DISTINCT FROM b.category
+      GROUP BY ALL)
+SELECT m.user_id, m.month, m.previous_month, m.events, m.previous_events, 1 - coalesce(o.overlap, 0) AS drift
+FROM m LEFT JOIN o USING (user_id, month) WHERE m.previous_month IS NOT NULL
+"""

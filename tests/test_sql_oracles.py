@@ -44,6 +44,7 @@ CASES = {
     "session_summary_by_day": (v.session_summary_by_day, v.SESSION_SUMMARY_BY_DAY_SQL),
     "search_then_click": (v.search_then_click, v.SEARCH_THEN_CLICK_SQL),
     "weekly_user_retention": (v.weekly_user_retention, v.WEEKLY_USER_RETENTION_SQL),
+    "user_product_affinity_drift": (v.user_product_affinity_drift, v.USER_PRODUCT_AFFINITY_DRIFT_SQL),
     "conform_catalog": (c.conform_catalog, c.CONFORM_CATALOG_SQL),
     "catalog_quality_report": (c.catalog_quality_report, c.CATALOG_QUALITY_REPORT_SQL),
     "prices_from_cents": (c.prices_from_cents, c.PRICES_FROM_CENTS_SQL),
