@@ -71,7 +71,9 @@ def compact_lake(spark: SparkSession, lake_root: str, target_rows_per_file: int
     run = uuid.uuid4().hex[:12]
     staging = f"{root}/_compacting-{run}"
     events = scan_lake(spark, root, RAW_EVENT_SCHEMA)
-    per_dt = events.groupBy("dt").agg(F.count(F.lit(1)).alias("rows"))
+    # One row per hour folder, used to size the files and to verify the copy;
+    # cached so the lake is counted once.
+    per_dt = events.groupBy("dt").agg(F.count(F.lit(1)).alias("rows")).cache()
     files = F.greatest(F.lit(1), F.ceil(F.col("rows") / F.lit(target_rows_per_file))).cast("int")
     # Spread each hour over as many files as its size needs; the salt is a hash
     # of the row, so a retried task regroups exactly the same rows.
@@ -91,7 +93,9 @@ def compact_lake(spark: SparkSession, lake_root: str, target_rows_per_file: int
     mismatch = per_dt.join(copied, "dt", "full").where(
         F.coalesce(F.col("rows"), F.lit(-1)) != F.coalesce(F.col("copied"), F.lit(-1))
     )
-    if not mismatch.isEmpty():
+    differs = not mismatch.isEmpty()
+    per_dt.unpersist()
+    if differs:
         raise RuntimeError("compacted copy differs from the lake; nothing was swapped")
     fs, _ = _fs(spark, root)
     jvm = spark.sparkContext._jvm
