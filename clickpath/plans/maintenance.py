@@ -30,16 +30,25 @@ def quarantine_invalid_lake_rows(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path).select(*LAKE_COLUMNS, "reason")
 
 
+def _holds_files(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath)) and len(fs.listStatus(hpath)) > 0
+
+
 def write_clean_events(events: DataFrame, path: str, files_per_hour: int = 1) -> None:
-    """Write complete events with ``event_time`` partitioned by ``dt``, replacing only the hours present."""
-    clean = with_event_time(split_incomplete(events)[0])
-    (
-        cluster_for_write(clean, "dt", files_per_hour)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("dt")
-        .parquet(path)
-    )
+    """Write complete events with ``event_time`` partitioned by ``dt``, replacing only the hours present.
+
+    Into an existing table the write is a dynamic partition overwrite, which
+    stages every hour and swaps it in at commit.  A missing or empty target
+    has no hours to replace, so it gets a plain write and skips one rename
+    per hour folder.
+    """
+    clean = cluster_for_write(with_event_time(split_incomplete(events)[0]), "dt", files_per_hour)
+    if _holds_files(events.sparkSession, path):
+        writer = clean.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    else:
+        writer = clean.write.mode("append")
+    writer.partitionBy("dt").parquet(path)
 
 
 def clean_events_table(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 import brute
 from clickpath.plans import batch_archives as b
 from clickpath.plans import co_clicks, lake_reports, maintenance, topic_reports, visitors
+from clickpath.plans.common import lake
 from clickpath.streaming import jobs as streams
 
 
@@ -287,3 +288,24 @@ def test_hourly_reject_rate(spark, odd):
     for k, (msgs, rej, share) in want.items():
         assert got[k][:2] == (msgs, rej)
         assert abs(got[k][2] - share) < 1e-12
+
+
+def test_clean_table_rewrites_only_hours_present(spark, odd, scratch_dir):
+    path = f"{scratch_dir}/clean"
+    events = lake(spark, odd)
+    hours = sorted(r.dt for r in events.select("dt").distinct().collect())
+    first, second = hours[: len(hours) // 2 + 1], hours[len(hours) // 2:]
+    maintenance.write_clean_events(events.where(F.col("dt").isin(first)), path)
+    # The overlapping hour is rewritten from events whose action is replaced, so
+    # a kept old row and a replaced one can be told apart.
+    maintenance.write_clean_events(
+        events.where(F.col("dt").isin(second)).withColumn("action", F.concat(F.col("action"), F.lit("-again"))), path
+    )
+    got = _counter(spark.read.parquet(path).select("dt", "user_id", "product_id", "action", "timestamp").collect())
+    want = collections.Counter()
+    for r in brute.table(odd, "lake_events"):
+        if not brute.complete(r):
+            continue
+        action = r["action"] + "-again" if r["dt"] in second else r["action"]
+        want[(r["dt"], r["user_id"], r["product_id"], action, r["timestamp"])] += 1
+    assert got == want
