@@ -56,3 +56,53 @@ def land_events(envelope: DataFrame, lake_root: str, rejects_root: str, checkpoi
         for q in queries:
             q.awaitTermination()
     return queries
+
+
+def landing_offset_progress(messages: DataFrame, landed: DataFrame, rejects: DataFrame) -> DataFrame:
+    """How far landing has got through each topic partition.
+
+    ``messages`` is the topic (``partition``, ``offset``), ``landed`` the lake
+    written by :func:`land_events` (``source_partition``, ``source_offset``)
+    and ``rejects`` its rejects dataset (``partition``, ``offset``).  Offsets
+    are counted once however many copies a message has.  Per partition:
+    offsets on the topic and the highest one, offsets landed and rejected, the
+    highest offset handled either way, how many offsets the topic holds beyond
+    it, and how many topic offsets are neither landed nor rejected.
+
+    Every step is keyed by (partition, offset) or aggregated per partition, so
+    a partition holding most of the topic still spreads over many tasks.
+    """
+    topic = messages.select("partition", "offset").distinct()
+    handled = (
+        landed.select(F.col("source_partition").alias("partition"), F.col("source_offset").alias("offset"),
+                      F.lit(1).alias("is_landed"))
+        .unionByName(rejects.select("partition", "offset", F.lit(0).alias("is_landed")))
+        .groupBy("partition", "offset")
+        .agg(F.max("is_landed").alias("is_landed"))
+    )
+    on_topic = topic.groupBy("partition").agg(
+        F.count(F.lit(1)).alias("topic_offsets"), F.max("offset").alias("topic_max_offset")
+    )
+    done = handled.groupBy("partition").agg(
+        F.sum("is_landed").cast("bigint").alias("landed_offsets"),
+        F.sum(1 - F.col("is_landed")).cast("bigint").alias("rejected_offsets"),
+        F.max("offset").alias("handled_max_offset"),
+    )
+    open_offsets = (
+        topic.join(handled, ["partition", "offset"], "left_anti")
+        .groupBy("partition")
+        .agg(F.count(F.lit(1)).alias("unhandled_offsets"))
+    )
+    behind = F.col("topic_max_offset") - F.coalesce(F.col("handled_max_offset"), F.lit(-1))
+    return (
+        on_topic.join(done, "partition", "left")
+        .join(open_offsets, "partition", "left")
+        .select(
+            "partition", "topic_offsets", "topic_max_offset",
+            F.coalesce("landed_offsets", F.lit(0)).alias("landed_offsets"),
+            F.coalesce("rejected_offsets", F.lit(0)).alias("rejected_offsets"),
+            "handled_max_offset",
+            F.greatest(behind, F.lit(0)).alias("offsets_behind"),
+            F.coalesce("unhandled_offsets", F.lit(0)).cast("bigint").alias("unhandled_offsets"),
+        )
+    )

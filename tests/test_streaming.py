@@ -1,9 +1,13 @@
 """Landing from a topic: restarts on the same checkpoint, late events, rejects and equal offsets."""
 
+import collections
 import datetime as dt
 
 from pyspark.sql import functions as F
 
+import brute
+from clickpath.plans import common
+from clickpath.streaming import landing
 from clickpath.schemas import ENVELOPE_SCHEMA, LANDED_EVENT_SCHEMA
 from clickpath.sources.lake import is_streamed_root, scan_lake, write_lake
 from clickpath.sources.topic import ParquetTopic
@@ -61,3 +65,27 @@ def test_batch_writes_refuse_a_streamed_root(spark, scratch_dir):
                                  "dt string, user_id string, product_id int, action string, timestamp string")
     with pytest.raises(ValueError):
         write_lake(rows, f"{scratch_dir}/lake")
+
+
+def test_landing_offset_progress_on_a_partial_landing(spark, odd):
+    msgs = common.messages(spark, odd)
+    landed, rejected = landing.route_messages(msgs)
+    # Landing has handled offsets up to the partition's median only.
+    cut = {r.partition: r.cut for r in msgs.groupBy("partition").agg(F.percentile_approx("offset", 0.5).alias("cut")).collect()}
+    keep = F.create_map(*[x for p, c in cut.items() for x in (F.lit(p), F.lit(c))])
+    landed = landed.where(F.col("source_offset") <= keep[F.col("source_partition")])
+    rejected = rejected.where(F.col("offset") <= keep[F.col("partition")])
+    got = {r.partition: tuple(r)[1:] for r in landing.landing_offset_progress(msgs, landed, rejected).collect()}
+    topic, landed_off, rejected_off = collections.defaultdict(set), collections.defaultdict(set), collections.defaultdict(set)
+    for m in brute.table(odd, "click_messages"):
+        p, o = m["partition"], m["offset"]
+        topic[p].add(o)
+        if o <= cut[p]:
+            (landed_off if brute.decode(m["value"])[0] is None else rejected_off)[p].add(o)
+    want = {}
+    for p, offs in topic.items():
+        handled = landed_off[p] | rejected_off[p]
+        top = max(handled) if handled else None
+        want[p] = (len(offs), max(offs), len(landed_off[p]), len(rejected_off[p]), top,
+                   max(offs) - (top if top is not None else -1), len(offs - handled))
+    assert got == want
