@@ -15,6 +15,7 @@ from clickpath.operators.sessions import consecutive_gaps, sessionize
 from clickpath.operators.joins import join_dimension
 from clickpath.plans.common import catalog, complete_lake
 from clickpath.plans.sql import COMPLETE, DT_DAY, STRICT_TIME
+from clickpath.session import shared_root
 from clickpath.sources.tables import spread_small_input
 
 _WITH_TIME = f"SELECT *, {STRICT_TIME} AS event_time FROM lake_events WHERE {COMPLETE}"
@@ -212,7 +213,8 @@ def user_product_affinity_drift(spark: SparkSession, root: str) -> DataFrame:
     so a crawler's millions of events become at most one row per product and
     month; every later step works on (visitor, month, category) rows.  The
     previous month's shares are carried forward as negative shares and summed
-    with the current ones, so no category-by-category join is needed.
+    with the current ones, so no category-by-category join is needed.  The mix
+    is checkpointed once, since three branches read it.
     """
     month = F.trunc(dt_day("dt"), "month")
     per_product = complete_lake(spark, root).groupBy("user_id", month.alias("month"), "product_id").agg(
@@ -222,8 +224,13 @@ def user_product_affinity_drift(spark: SparkSession, root: str) -> DataFrame:
     mix = join_dimension(per_product, cats, "product_id").groupBy("user_id", "month", "category").agg(
         F.sum("n").alias("n")
     )
-    mix = mix.withColumn("events", F.sum("n").over(Window.partitionBy("user_id", "month"))).withColumn(
-        "share", F.col("n") / F.col("events")
+    # Three branches below read the mix; a reliable checkpoint (in the
+    # session's shared checkpoint folder) makes the lake be scanned once.
+    shared_root(spark)
+    mix = (
+        mix.withColumn("events", F.sum("n").over(Window.partitionBy("user_id", "month")))
+        .withColumn("share", F.col("n") / F.col("events"))
+        .checkpoint()
     )
     by_month = Window.partitionBy("user_id").orderBy("month")
     months = (
