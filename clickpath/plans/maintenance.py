@@ -32,7 +32,7 @@ def quarantine_invalid_lake_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def _holds_files(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs(spark, path)
-    return bool(fs.exists(hpath)) and len(fs.listStatus(hpath)) > 0
+    return bool(fs.exists(hpath)) and bool(fs.listStatusIterator(hpath).hasNext())
 
 
 def write_clean_events(events: DataFrame, path: str, files_per_hour: int = 1) -> None:
