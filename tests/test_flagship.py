@@ -1,5 +1,6 @@
 """The flagship job end to end over a JSON lake and a CSV catalog built from hand-written rows."""
 
+import collections
 import os
 
 import pytest
@@ -98,3 +99,40 @@ def test_flagship_plan_pushes_null_filters(spark, small):
     for field in ("user_id", "product_id", "action", "timestamp"):
         assert f"IsNotNull({field})" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_price_bands_over_hand_rows(spark, scratch_dir):
+    from clickpath.plans.activity import category_price_band_activity
+
+    # Made-up events and catalog rows: band edges, a negative and an unreadable price, a null
+    # category, a repeated catalog row, an incomplete event and a product missing from the catalog.
+    events = [
+        ("2024-03-01-10", "a", 1, "click", "2024-03-01T10:00:00.000001"),
+        ("2024-03-01-10", "a", 1, "search", "2024-03-01T10:00:01.000001"),
+        ("2024-03-01-10", "b", 2, "click", "2024-03-01T10:00:02.000001"),
+        ("2024-03-01-10", "b", 3, "click", "2024-03-01T10:00:03.000001"),
+        ("2024-03-01-11", "c", 4, "click", "2024-03-01T11:00:00.000001"),
+        ("2024-03-01-11", "c", 5, "click", "2024-03-01T11:00:01.000001"),
+        ("2024-03-01-11", "c", 1, None, "2024-03-01T11:00:02.000001"),
+        ("2024-03-01-11", "d", 9, "click", "2024-03-01T11:00:03.000001"),
+    ]
+    catalog = [
+        (1, "Lamp", "Home", "100.00"),
+        (2, "Rug", "Home", "99.99"),
+        (3, "Refund", "Home", "-5"),
+        (4, "Atlas", "Books", "n/a"),
+        (5, "Box", None, "250"),
+        (5, "Box", None, "250"),
+    ]
+    spark.createDataFrame(events, "dt STRING, user_id STRING, product_id INT, action STRING, timestamp STRING") \
+        .write.parquet(f"{scratch_dir}/lake_events.parquet")
+    spark.createDataFrame(catalog, "product_id INT, product_name STRING, category STRING, price STRING") \
+        .write.parquet(f"{scratch_dir}/product_catalog.parquet")
+    got = collections.Counter(tuple(r) for r in category_price_band_activity(spark, scratch_dir).collect())
+    assert got == collections.Counter([
+        ("Home", 100.0, 200.0, 2, 1),
+        ("Home", 0.0, 100.0, 1, 1),
+        ("Home", -100.0, 0.0, 1, 1),
+        ("Books", None, None, 1, 1),
+        (None, 200.0, 300.0, 2, 1),
+    ])
