@@ -19,7 +19,7 @@ GAP = "[ \\t-\\r]+"
 WORD = "[^ \\t-\\r]+"
 
 #: Texts are worked on in slices of about this many bytes, to bound the memory of the vectors.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15
 _U = np.uint64
