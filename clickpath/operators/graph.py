@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickpath.session import stored
+
 
 def co_clicked_pairs(clicks: DataFrame, min_shared: int = 3, max_products_per_user: int = 500) -> DataFrame:
     """Product pairs ``a < b`` clicked by at least ``min_shared`` of the same visitors.
@@ -29,40 +31,30 @@ def co_clicked_pairs(clicks: DataFrame, min_shared: int = 3, max_products_per_us
     )
 
 
-def connected_components(edges: DataFrame, checkpoint_every: int = 1, max_iterations: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each node with the smallest node id of its connected component.
 
-    Min-label propagation over the edge list: in each round every node takes
-    the smallest label among itself and its neighbours.  Rounds repeat until
-    no label changes (the number of rounds is bounded by the graph's
-    diameter); the loop test is one global count.  Lineage is cut with
-    ``checkpoint()`` into the session's shared checkpoint folder, so a lost
-    executor recomputes at most one round.
+    ``edges`` has ``src`` and ``dst``; the result has ``node`` and ``label``.  Each round hooks every
+    larger neighbour of a node to its smallest one, then every node and its smaller neighbours to their
+    smallest.  Distances shrink by half or more, so the rounds grow with the logarithm of a component's
+    longest path.  They end when the edges form stars, which a checksum taken with the row count shows.
+    Each round is written to the shared folder once; a lost executor repeats part of one round at most.
     """
-    spark = edges.sparkSession
-    und = edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).unionByName(
-        edges.select(F.col("dst").alias("a"), F.col("src").alias("b"))
-    ).distinct()
-    labels = und.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label")).withColumnRenamed("a", "node")
-    if spark.sparkContext.getCheckpointDir() is None:
-        from clickpath.session import shared_root
-
-        shared_root(spark)
-    labels = labels.checkpoint()
-    for i in range(max_iterations):
-        proposed = und.join(labels, und.a == labels.node).select(F.col("b").alias("node"), F.col("label").alias("cand"))
-        updated = (
-            labels.join(proposed.groupBy("node").agg(F.min("cand").alias("cand")), "node", "left")
-            .select("node", F.least("label", F.coalesce("cand", "label")).alias("label"))
-        )
-        if (i + 1) % checkpoint_every == 0:
-            updated = updated.checkpoint()
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = updated
-        if changed == 0:
+    edges = stored(edges.select("src", "dst").where("src is not null and dst is not null"), "components")
+    a, b = F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b")
+    links = stored(edges.where("src <> dst").select(a, b).distinct(), "components")
+    before = None
+    while True:
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = large.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        links = stored(small.unionByName(least.withColumnRenamed("m", "b")).distinct(), "components")
+        after = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if after == before:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
-    return labels
+        before = after
+    nodes = edges.select(F.col("src").alias("node")).union(edges.select("dst")).distinct()
+    stars = links.select(F.col("a").alias("node"), F.col("b").alias("label"))
+    return nodes.join(stars, "node", "left").select("node", F.coalesce("label", "node").alias("label"))

@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
 
@@ -50,3 +50,11 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Writes a result to the shared folder and reads it back: cuts the lineage, and is computed once."""
+    spark = df.sparkSession
+    path = f"{fresh_dir(spark, purpose)}/data"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
