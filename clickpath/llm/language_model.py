@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpath.llm.ranges import with_id_range
-from clickpath.llm.words import mixed, slices, word_keys
+from clickpath.llm.words import mixed, pack, slices, split_points, unpack, word_keys
 from clickpath.session import fresh_dir
 from clickpath.sources.tables import read_table
 
@@ -66,16 +66,6 @@ def _histories(keys: np.ndarray, starts: np.ndarray, order: int) -> Iterator[tup
         yield grams, place >= n - 1
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Bytes of equal rank side by side: sorted keys and small counts then compress well in a shuffle."""
-    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
-
-
-def _unpack(data: bytes, kind: type) -> np.ndarray:
-    width = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(width, -1).T).view(kind).ravel()
-
-
 ASKED = "n int, bucket int, block double, keys binary, counts binary"
 TOLD = "n int, bucket int, block double, counts binary, tokens long, types long"
 
@@ -85,8 +75,6 @@ def count_ngrams(blocks: DataFrame, order: int, buckets: int) -> DataFrame:
 
     Rows without a block hold a bucket's number of training tokens and of different words.
     """
-    width = _U((1 << 64) // buckets + 1)
-
     def ask(table: pa.Table) -> pa.Table:
         keys, starts = _block_tokens(table["text"])
         train = np.repeat(~table["held_out"].to_numpy(), np.diff(starts))
@@ -94,20 +82,19 @@ def count_ngrams(blocks: DataFrame, order: int, buckets: int) -> DataFrame:
         for n, (grams, there) in enumerate(_histories(keys, starts, order), 1):
             known, which = np.unique(grams[there], return_inverse=True)
             counts = np.bincount(which, weights=train[there], minlength=len(known)).astype(np.int64)
-            cuts = np.searchsorted(known, np.arange(buckets + 1, dtype=_U) * width) if buckets > 1 else np.array([0, len(known)])
-            cuts[-1] = len(known)
-            rows += [(n, k, table["block"][0].as_py(), _pack(known[a:b]), _pack(counts[a:b])) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
+            cuts = split_points(known, buckets)
+            rows += [(n, k, table["block"][0].as_py(), pack(known[a:b]), pack(counts[a:b])) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
         kinds = [pa.int32(), pa.int32(), pa.float64(), pa.binary(), pa.binary()]
         return pa.table([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], ["n", "bucket", "block", "keys", "counts"])
 
     def tell(table: pa.Table) -> pa.Table:
         n, bucket = table["n"][0].as_py(), table["bucket"][0].as_py()
-        keys = [_unpack(x.as_py(), np.uint64) for x in table["keys"]]
-        counts = [_unpack(x.as_py(), np.int64) for x in table["counts"]]
+        keys = [unpack(x.as_py(), np.uint64) for x in table["keys"]]
+        counts = [unpack(x.as_py(), np.int64) for x in table["counts"]]
         known, which = np.unique(np.concatenate(keys), return_inverse=True)
         totals = np.bincount(which, weights=np.concatenate(counts), minlength=len(known)).astype(np.int64)
         ends = np.cumsum([len(k) for k in keys])
-        told = [_pack(totals[w]) for w in np.split(which, ends[:-1])]
+        told = [pack(totals[w]) for w in np.split(which, ends[:-1])]
         size = len(told)
         return pa.table(
             [
@@ -145,7 +132,7 @@ def score_documents(docs: DataFrame, order: int = ORDER, strength: float = STREN
         level, parts = told["n"].to_numpy(), told["counts"]
         p = known = before = None
         for n, (grams, there) in enumerate(_histories(keys, starts, order), 1):
-            counted = np.concatenate([_unpack(parts[int(i)].as_py(), np.int64) for i in np.flatnonzero(level == n)] or [np.empty(0, np.int64)])
+            counted = np.concatenate([unpack(parts[int(i)].as_py(), np.int64) for i in np.flatnonzero(level == n)] or [np.empty(0, np.int64)])
             seen = np.zeros(len(keys))
             if there.any():
                 seen[there] = counted[np.unique(grams[there], return_inverse=True)[1]]

@@ -129,3 +129,19 @@ def distinct_sets(keys: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.
     new[1:] = keys[1:] != keys[:-1]
     new[starts[:-1][np.diff(starts) > 0]] = True
     return keys[new], np.concatenate([[0], np.cumsum(new)])[starts]
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Bytes of equal rank side by side: sorted keys and small numbers then compress well in a shuffle."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def unpack(data: bytes, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(width, -1).T).view(kind).ravel()
+
+
+def split_points(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """Where each of ``buckets`` equal ranges of 64-bit keys begins in the sorted ``keys``, and their end."""
+    edges = np.array([k * (1 << 64) // buckets for k in range(buckets)], dtype=_U)
+    return np.append(np.searchsorted(keys, edges), len(keys))
