@@ -12,14 +12,13 @@ columns are carried along, and columns of the same name as a statistic are repla
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpath.llm.words import word_array
+from clickpath.llm.words import let, word_array
 from clickpath.sources.tables import read_table
 
 SYMBOLS = "#*$%&|<>"
@@ -32,11 +31,6 @@ SAMPLE_ROWS = 12_000
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluates ``value`` once, and only where the result is asked for."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _repeated_words(words: Column) -> Column:
     """Words that lie in a five-word window found at least twice in the text."""
 
@@ -48,14 +42,14 @@ def _repeated_words(words: Column) -> Column:
     def count(windows: Column) -> Column:
         placed = F.array_sort(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
         twins = lambda s: F.filter(s, lambda x, k: F.coalesce(F.get(s, k - 1)["h"] == x["h"], F.lit(False)) | F.coalesce(F.get(s, k + 1)["h"] == x["h"], F.lit(False)))
-        found = _let(placed, lambda s: covered(F.array_sort(F.transform(twins(s), lambda x: x["i"]))))
+        found = let(placed, lambda s: covered(F.array_sort(F.transform(twins(s), lambda x: x["i"]))))
         return F.when(F.size(F.array_distinct(windows)) < F.size(windows), found).otherwise(0)
 
     def over(w: Column) -> Column:
         windows = F.transform(F.sequence(F.lit(0), F.size(w) - WINDOW), lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(WINDOW)]))
-        return F.when(F.size(w) > WINDOW, _let(windows, count)).otherwise(0)
+        return F.when(F.size(w) > WINDOW, let(windows, count)).otherwise(0)
 
-    return _let(words, over)
+    return let(words, over)
 
 
 def with_text_statistics(docs: DataFrame) -> DataFrame:
