@@ -13,14 +13,16 @@ words are taken as often as their pattern's others and add nothing; repeated row
 from __future__ import annotations
 
 import heapq
-from collections.abc import Hashable
+from collections.abc import Hashable, Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from clickpath.llm.words import word_count
-from clickpath.session import fresh_dir
+from clickpath.llm.words import word_counts
+from clickpath.session import stored
 from clickpath.sources.tables import read_table
 
 MOST_USES = 3
@@ -134,6 +136,17 @@ def choose_documents(sized: DataFrame, supply: DataFrame, seed: int = SEED) -> D
     return docs.select(*sized.columns, copies.cast("int").alias("copies"))
 
 
+def with_sizes(docs: DataFrame) -> DataFrame:
+    """Replaces ``text``, the last column, by its number of words, ``size``."""
+    names = docs.columns[:-1]
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            yield pa.RecordBatch.from_arrays([*b.columns[:-1], pa.array(word_counts(b.columns[-1]))], [*names, "size"])
+
+    return docs.mapInArrow(count, T.StructType([*docs.schema.fields[:-1], T.StructField("size", T.LongType())]))
+
+
 def mix_sources(docs: DataFrame, seed: int = SEED) -> DataFrame:
     """``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and ``copies`` of each document.
 
@@ -142,9 +155,7 @@ def mix_sources(docs: DataFrame, seed: int = SEED) -> DataFrame:
     spark = docs.sparkSession
     listed = dict(docs.dtypes)["source"].startswith("array")
     pattern = F.array_sort(F.array_distinct("source")) if listed else F.array("source")
-    path = fresh_dir(spark, "document-sizes") + "/sizes"
-    docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), pattern.alias("pattern")).write.parquet(path)
-    sized = spark.read.parquet(path)
+    sized = stored(with_sizes(docs.select("doc_id", "source", pattern.alias("pattern"), F.col("text").cast("string"))), "document-sizes")
     rows = sized.groupBy("pattern").agg(F.sum("size").alias("size")).collect()
     patterns = {tuple(r.pattern or ()): (r.size, tuple(r.pattern or ())) for r in rows}
     sizes: dict[str | None, int] = {}

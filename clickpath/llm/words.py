@@ -35,10 +35,6 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def word_count(text: Column) -> Column:
-    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD)).cast("long")
-
-
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spreads every input bit over the whole 64-bit key."""
     x = (x ^ (x >> _U(30))) * _U(0xBF58476D1CE4E5B9)
@@ -105,6 +101,19 @@ def word_keys(data: np.ndarray, starts: np.ndarray, lower: bool = True) -> tuple
     return keys, np.searchsorted(begins, starts)
 
 
+def word_counts(texts: pa.Array) -> np.ndarray:
+    """Number of words in each text (null: 0)."""
+    out = [np.empty(0, dtype=np.int64)]
+    for _, _, data, starts in slices(texts):
+        inside = ~_GAPS[data]
+        begins = inside.copy()
+        begins[1:] &= ~inside[:-1]
+        edges = starts[:-1][np.diff(starts) > 0]
+        begins[edges] = inside[edges]
+        out.append(np.diff(np.concatenate([[0], np.cumsum(begins)])[starts]))
+    return np.concatenate(out)
+
+
 _SPREAD = [_U(x) for x in (0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3)]
 
 
