@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpath.session import fresh_dir
+from clickpath.session import fresh_dir, stored
 from clickpath.sources.tables import read_table
 
 LEAST_SHARED_BYTES = 100
@@ -53,7 +53,7 @@ def record_id(page_id: int) -> str:
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'page:{page_id}')}>"
 
 
-def make_record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None, captured: str) -> bytes:
+def make_record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, captured: str) -> bytes:
     """One WARC record as a gzip member."""
     body = _HTTP + (payload if refers_to is None else b"")
     head = [
@@ -62,7 +62,7 @@ def make_record(page_id: int, url: str | None, payload: bytes, digest: str, refe
         f"WARC-Record-ID: {record_id(page_id)}",
         f"WARC-Date: {captured}",
         f"WARC-Target-URI: {quote(url or f'urn:page:{page_id}', safe=':/?#[]@!$&()*+,;=%~')}",
-        f"WARC-Payload-Digest: sha256:{digest}",
+        f"WARC-Payload-Digest: sha256:{hashlib.sha256(payload).hexdigest()}",
         f"Page-ID: {page_id}",
         f"Page-Length: {len(payload)}",
         "Content-Type: application/http; msgtype=response",
@@ -86,11 +86,11 @@ def write_archives(pages: DataFrame, folder: str, captured: str = CAPTURED) -> N
     """Writes a record for each page into gzip-compressed WARC files under ``folder``."""
     payload = F.coalesce(F.col("html"), F.lit(""))
     pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), payload.cast("binary").alias("payload"))
-    pages = pages.withColumn("digest", F.sha2("payload", 256))
-    known = pages.where(F.octet_length("payload") >= LEAST_SHARED_BYTES).select("page_id", "digest")
-    firsts = known.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    revisits = known.join(firsts, "digest").where("page_id <> refers_to").select("page_id", "refers_to").distinct()
-    rows = pages.join(revisits, "page_id", "left").select("page_id", "url", "payload", "digest", "refers_to")
+    same = F.struct(F.octet_length("payload").alias("bytes"), F.xxhash64("payload").alias("a"), F.xxhash64(F.lit("second"), "payload").alias("b"))
+    known = stored(pages.select("page_id", same.alias("same")).where(F.col("same.bytes") >= LEAST_SHARED_BYTES), "payload-keys")
+    firsts = known.groupBy("same").agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    revisits = known.join(firsts, "same").where("page_id <> refers_to").select("page_id", "refers_to").distinct()
+    rows = pages.join(revisits, "page_id", "left").select("page_id", "url", "payload", "refers_to")
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
