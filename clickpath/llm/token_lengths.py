@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from clickpath.session import stored
 from clickpath.sources.tables import read_table
 
 #: Split pattern of the rank files.
@@ -88,7 +89,8 @@ def length_histogram(counted: DataFrame) -> DataFrame:
     ``n_docs`` have just this length; ``docs_over`` are longer; ``tokens_within`` is what remains of all
     documents when each is cut at the limit; ``share_fitting`` is the share of documents that need no cut.
     """
-    hist = counted.groupBy("n_tokens").agg(F.count(F.lit(1)).alias("n_docs")).withColumn("__block", F.floor(F.col("n_tokens") / BLOCK))
+    hist = stored(counted.groupBy("n_tokens").agg(F.count(F.lit(1)).alias("n_docs")), "token-lengths")
+    hist = hist.withColumn("__block", F.floor(F.col("n_tokens") / BLOCK))
     hist = hist.withColumn("__tokens", F.col("n_tokens") * F.col("n_docs"))
     blocks = hist.groupBy("__block").agg(F.sum("n_docs").alias("__d"), F.sum("__tokens").alias("__t"))
     after = W.orderBy(F.desc("__block")).rowsBetween(W.unboundedPreceding, -1)
