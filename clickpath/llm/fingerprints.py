@@ -11,14 +11,17 @@ texts and texts without words share one fingerprint, which is unlike all others.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Iterator
 from functools import cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from clickpath.llm.ranges import with_id_range
 from clickpath.llm.words import mixed, shingle_keys, slices, word_keys
@@ -92,23 +95,28 @@ def text_fingerprints(texts: pa.Array) -> list[str]:
 
 
 def add_fingerprints(df: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Adds a fingerprint for each text column; ``columns`` maps text columns to new names, texts are dropped."""
+    """Replaces text columns by their fingerprints and SHA-256 digests; ``columns`` maps them to new names."""
     kept = [c for c in df.columns if c not in columns]
     plain = df.select(*kept, *columns)
-    schema = ", ".join([*(f"`{c}` {t}" for c, t in df.select(*kept).dtypes), *(f"`{c}` string" for c in columns.values())])
+    schema = ", ".join([*(f"`{c}` {t}" for c, t in df.select(*kept).dtypes), *(f"`{c}` string, `{c}_sha256` string" for c in columns.values())])
+    names = [*kept, *(n for c in columns.values() for n in (c, f"{c}_sha256"))]
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            prints = [pa.array(text_fingerprints(b.column(len(kept) + k)), pa.string()) for k in range(len(columns))]
-            yield pa.RecordBatch.from_arrays([*b.columns[: len(kept)], *prints], [*kept, *columns.values()])
+            made = []
+            for texts in b.columns[len(kept) :]:
+                digests = [hashlib.sha256(x.as_buffer() or b"").hexdigest() for x in texts.cast(pa.large_binary())]
+                made += [pa.array(text_fingerprints(texts), pa.string()), pa.array(digests, pa.string())]
+            yield pa.RecordBatch.from_arrays([*b.columns[: len(kept)], *made], names)
 
     return plain.mapInArrow(work, schema)
 
 
-def likeness(a: Column, b: Column) -> Column:
+@F.pandas_udf(DoubleType())
+def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
     """Share of equal samples of two fingerprints: an estimate of their texts' generalised Jaccard similarity."""
-    same = F.filter(F.sequence(F.lit(0), F.lit(SAMPLES - 1)), lambda k: F.substring(a, k * 4 + 1, F.lit(4)) == F.substring(b, k * 4 + 1, F.lit(4)))
-    return F.size(same) / F.lit(float(SAMPLES))
+    rows = lambda x: np.frombuffer(bytes.fromhex("".join(x)), dtype=np.uint16).reshape(-1, SAMPLES)
+    return pd.Series((rows(a) == rows(b)).mean(axis=1))
 
 
 def with_next_row(docs: DataFrame) -> DataFrame:
@@ -137,11 +145,10 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     order = W.partitionBy("__range").orderBy("__lent", F.asc_nulls_first("doc_id"), "n_chars")
     quarter = F.floor(F.col("n_chars") / 4).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - quarter), F.substring(F.lead("text").over(order), F.lit(1), quarter))
-    rows = rows.withColumn("edited", edited).withColumn("edited_sha256", F.sha2(F.col("edited").cast("binary"), 256))
-    rows = add_fingerprints(rows, {"text": "fingerprint", "edited": "edited_fingerprint"})
-    rows = rows.withColumn("__next", F.lead("fingerprint").over(order)).where("__lent = 0")
+    rows = add_fingerprints(rows.withColumn("edited", F.coalesce(edited, "text")), {"text": "fingerprint", "edited": "edited_fingerprint"})
+    rows = rows.withColumn("__next", F.coalesce(F.lead("fingerprint").over(order), "fingerprint")).where("__lent = 0")
     return rows.select(
-        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+        "doc_id", "n_chars", F.col("edited_fingerprint_sha256").alias("edited_sha256"), "fingerprint", "edited_fingerprint",
         likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
         likeness(F.col("fingerprint"), F.col("__next")).alias("near_next"),
     )
