@@ -85,7 +85,10 @@ def with_text_statistics(docs: DataFrame) -> DataFrame:
 
 FEATURES = ["mean_word_length", "symbol_share", "dup_line_share", "repeat_share", "capital_share", "mark_share"]
 
-BASE_FAILED = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+
+def base_failed() -> Column:
+    """Too few words, or too many of them in repeated windows."""
+    return (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
 
 
 @dataclass(frozen=True)
@@ -179,7 +182,7 @@ def fit_quality_rules(docs: DataFrame, labels: DataFrame, sample_rows: int = SAM
     chosen = labels.where("doc_id is not null and quality is not null").select("doc_id", F.col("quality").alias("__quality"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "__quality").limit(sample_rows)
     known = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    rows = with_text_statistics(known).select("doc_id", "__quality", *FEATURES, BASE_FAILED.alias("__failed")).collect()
+    rows = with_text_statistics(known).select("doc_id", "__quality", *FEATURES, base_failed().alias("__failed")).collect()
     got = [r[:-1] for r in rows if not r[-1]]
     if not got:
         return []
@@ -190,7 +193,7 @@ def fit_quality_rules(docs: DataFrame, labels: DataFrame, sample_rows: int = SAM
 
 def judge_documents(docs: DataFrame, rules: list[Rule]) -> DataFrame:
     """Adds the statistics, ``base_failed``, the number of the rule that rejects a document, and ``kept``."""
-    out = with_text_statistics(docs).withColumns({"base_failed": BASE_FAILED, "rejected_by": rule_number(rules)})
+    out = with_text_statistics(docs).withColumns({"base_failed": base_failed(), "rejected_by": rule_number(rules)})
     return out.withColumn("kept", ~F.col("base_failed") & (F.col("rejected_by") == 0))
 
 
