@@ -22,13 +22,13 @@ from pyspark.sql import functions as F
 EVENT_FIELDS = ("user_id", "product_id", "action", "timestamp")
 
 # Strict event time: yyyy-MM-ddTHH:mm:ss, optional 1-6 digit fraction, optional zone.
-STRICT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
+STRICT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
 
 # Routable time: date, then optionally [T or blank] HH:mm [:ss [.fraction]] [zone].
 # Groups: 1 date, 2 hour, 3 minute, 4 second.
 ROUTABLE_TIME_PATTERN = (
     r"^(\d{4}-\d{2}-\d{2})"
-    r"(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.\d+)?)?(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?)?$"
+    r"(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.\d+)?)?(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?)?\z"
 )
 
 

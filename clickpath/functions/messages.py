@@ -37,6 +37,25 @@ def _materialize(df: DataFrame, **exprs: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(packed)))
 
 
+def _wrapped_json(text: Column) -> Column:
+    """Parses ``[<text>,<hash of text>]``: any text beside one JSON value moves the hash from its place."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+
+
+def with_json_object(df: DataFrame, value: str, name: str) -> DataFrame:
+    """Add the payload as a VARIANT if it is exactly one JSON object in valid UTF-8, else null.
+
+    White space around the object is part of JSON; a key that occurs twice keeps its last value.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    text = F.col(value).cast("string")
+    staged = _materialize(df.withColumn("__text", F.when(F.is_valid_utf8(text), text)), __w=_wrapped_json(F.col("__text")))
+    first = F.variant_get("__w", "$[0]", "variant")
+    alone = F.try_variant_get("__w", "$[1]", "bigint") == F.xxhash64("__text")
+    is_object = _json_type(first).startswith("OBJECT")
+    return _materialize(staged, **{name: F.when(alone & is_object, first)}).drop("__text", "__w")
+
+
 def with_decoded_payload(df: DataFrame, value: str = "value") -> DataFrame:
     """Add ``reason`` and the decoded event fields of each message.
 
@@ -46,17 +65,16 @@ def with_decoded_payload(df: DataFrame, value: str = "value") -> DataFrame:
     raw = F.col(value)
     text = raw.cast("string")
     utf8 = F.is_valid_utf8(text)
-    staged = _materialize(df.withColumn("__text", F.when(utf8, text)), __v=F.try_parse_json(F.col("__text")))
+    staged = with_json_object(df, value, "__v")
     v = F.col("__v")
     ts_v = F.variant_get(v, "$.timestamp", "variant")
     ts_is_string = _json_type(ts_v) == F.lit("STRING")
     ts_text = F.when(ts_is_string, F.variant_get(v, "$.timestamp", "string"))
-    is_object = v.isNotNull() & F.ltrim(F.col("__text")).startswith("{")
     staged = _materialize(staged, __ts=ts_text)
     staged = staged.withColumn("__parts", routable_parts(F.col("__ts")))
     reason = (
         F.when(raw.isNotNull() & ~utf8, F.lit("invalid_utf8"))
-        .when(~F.coalesce(is_object, F.lit(False)), F.lit("bad_json"))
+        .when(v.isNull(), F.lit("bad_json"))
         .when(~F.coalesce(ts_is_string, F.lit(False)), F.lit("missing_timestamp"))
         .when(F.col("__parts").isNull(), F.lit("bad_timestamp"))
     )

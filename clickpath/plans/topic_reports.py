@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickpath.functions.events import event_time
-from clickpath.functions.messages import with_decoded_payload
+from clickpath.functions.messages import with_decoded_payload, with_json_object
 from clickpath.plans.common import messages
 
 
@@ -37,9 +37,8 @@ FROM click_messages GROUP BY 1, 2
 
 def event_lateness_report(spark: SparkSession, root: str, late_seconds: int = 3600) -> DataFrame:
     """Per broker day: messages, messages with a strict event time, late ones and the largest delay."""
-    msgs = messages(spark, root)
-    text = F.col("value").cast("string")
-    v = F.try_parse_json(F.when(F.is_valid_utf8(text), text))
+    msgs = with_json_object(messages(spark, root), "value", "__v")
+    v = F.col("__v")
     ts = F.when(F.schema_of_variant(F.variant_get(v, "$.timestamp", "variant")) == "STRING",
                 F.variant_get(v, "$.timestamp", "string"))
     delay = (F.unix_micros("timestamp") - F.unix_micros(event_time(ts))) / F.lit(1e6)

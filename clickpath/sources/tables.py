@@ -25,17 +25,3 @@ def stream_table(spark: SparkSession, root: str, name: str, schema, max_files: i
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(path[:-1] + "[" + path[-1] + "]")
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Round-robin a scan over the session's cores when it yields fewer splits than cores.
-
-    A large input always has more splits than cores and passes through
-    untouched, so this never adds a shuffle at scale; a small input packed into
-    one or two files (one task each) is spread so that CPU-heavy per-row work
-    such as JSON decoding uses every core.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -76,9 +76,12 @@ def stream_approx_hourly_users(spark: SparkSession, root: str) -> DataFrame:
     return _run_changelog(spark, sketches, ["dt"], "stream-hourly-users", estimate)
 
 
-def stream_user_sessions(spark: SparkSession, root: str, gap: str = "30 minutes") -> DataFrame:
+def stream_user_sessions(spark: SparkSession, root: str, gap: str = "1799 seconds 999999 microseconds") -> DataFrame:
     """Visitor sessions over the lake stream with Spark's session windows; late rows merge into sessions.
 
+    Session windows join events that lie exactly a gap apart, so the default is a microsecond under half an
+    hour: events 30 minutes apart start a new session, as in the batch job.
+
     With no watermark a session never closes, so the query runs in complete
     mode and each micro-batch republishes the session table.
     """
