@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from clickpath.llm.ranges import with_id_range
 from clickpath.llm.words import mixed, pack, power_tables, prefix_hashes, slices, split_points, unpack
+from clickpath.operators.joins import join_dimension
 from clickpath.session import stored
 from clickpath.sources.tables import read_table
 
@@ -157,10 +158,30 @@ def in_earlier_blocks(blocks: DataFrame, shared: DataFrame, buckets: int) -> Dat
     return asked.groupBy("bucket").applyInArrow(tell, SENT)
 
 
+def later_copies(rows: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text_key`` of documents whose whole text an earlier document has."""
+    same = F.struct(F.octet_length("text").alias("bytes"), F.col("text_key"), F.xxhash64(F.lit("second"), "text").alias("second"))
+    known = stored(rows.select("doc_id", same.alias("same")), "text-keys")
+    firsts = known.groupBy("same").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    return stored(known.join(firsts, "same").where("doc_id > first").select("doc_id", "same.text_key").distinct(), "text-keys")
+
+
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
-    """``doc_id``, sizes before and after, and the ``kept`` bytes of each document."""
+    """``doc_id``, sizes before and after, and the ``kept`` bytes of each document.
+
+    Copies of a whole earlier text need no sort: they lose everything, or nothing if they are short.
+    """
     buckets = 2 * docs.rdd.getNumPartitions()
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    rows = rows.withColumn("text_key", F.xxhash64("text"))
+    rows = join_dimension(rows, later_copies(rows).withColumn("copy", F.lit(True)), ["doc_id", "text_key"], "left")
+    size = F.octet_length("text").cast("long")
+    long = size >= DEPTH
+    copies = rows.where("copy").select(
+        "doc_id", size.alias("n_bytes"), F.when(long, size).otherwise(0).alias("n_removed"), long.cast("long").alias("n_spans"),
+        F.when(long, F.lit(b"")).otherwise(F.col("text").cast("binary")).alias("kept"),
+    )
+    rows = rows.where("copy is null").select("doc_id", "text")
     blocks = with_id_range(rows, buckets, "block")
     shared = stored(shared_first_digits(blocks, buckets), "suffixes")
     earlier = stored(in_earlier_blocks(blocks, shared, buckets), "suffixes")
@@ -192,7 +213,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         return pa.table([texts["doc_id"], *(pa.array(c, t) for c, t in zip(columns, kinds, strict=True))], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     told = shared.unionByName(earlier)
-    return blocks.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    cuts = blocks.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return cuts.unionByName(copies)
 
 
 def corpus_passages(spark: SparkSession, root: str) -> DataFrame:
