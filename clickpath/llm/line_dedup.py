@@ -40,7 +40,8 @@ def _bin(token: Column) -> Column:
 
 def line_tokens(line: Column) -> Column:
     """Hashes of a line's shingles."""
-    windows = lambda w: F.transform(F.sequence(F.lit(0), F.size(w) - WIDTH), lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(WIDTH)]))
+    shifted = lambda w: [F.slice(w, F.lit(k + 1), F.size(w) - (WIDTH - 1)) for k in range(WIDTH)]
+    windows = lambda w: F.transform(F.arrays_zip(*shifted(w)), lambda window: F.xxhash64(window))
     short = lambda w: F.when(F.size(w) > 0, F.array(F.xxhash64(w))).otherwise(F.array().cast("array<bigint>"))
     return let(word_array(line), lambda w: F.when(F.size(w) >= WIDTH, windows(w)).otherwise(short(w)))
 
@@ -85,16 +86,15 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     ranks = token_ranks(lines)
     place = F.struct(F.col("doc_id"), F.col("__row"), F.col("line_no"))
     keyed = lines.withColumn("tokens", ordered_tokens(F.col("line"), ranks)).where(F.size("tokens") > 0)
-    keyed = keyed.select(place.alias("place"), F.xxhash64("tokens").alias("entry"), "tokens")
-    every = stored(keyed.select("place", "entry"), "lines")
-    firsts = stored(every.groupBy("entry").agg(F.min("place").alias("place")), "lines")
-
     size = F.size("tokens")
     prefix = F.slice("tokens", F.lit(1), size - F.ceil(size * 4 / 5).cast("int") + 1)
-    shown = keyed.where(size > 3).select("entry", size.alias("size"), F.posexplode(prefix).alias("at", "token"))
-    shown = shown.groupBy("token", "entry").agg(F.first("size").alias("size"), F.first("at").alias("at"))
+    every = stored(keyed.select(place.alias("place"), F.xxhash64("tokens").alias("entry"), size.alias("size"), prefix.alias("prefix")), "lines")
+    firsts = every.groupBy("entry").agg(F.min("place").alias("place"), F.first("size").alias("size"), F.first("prefix").alias("prefix"))
+    firsts = stored(firsts, "lines")
+
+    shown = firsts.where("size > 3").select("entry", "place", "size", F.posexplode("prefix").alias("at", "token"))
     shared = shown.groupBy("token").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("token")
-    shown = stored(shown.join(shared, "token").join(firsts, "entry"), "lines")
+    shown = stored(shown.join(shared, "token"), "lines")
 
     wanted = shown.select("entry", "place").distinct().select("entry", F.col("place.__row").alias("__row"), F.col("place.line_no").alias("line_no"))
     texts = join_dimension(docs.select("__row", "text").distinct(), stored(wanted, "lines"), "__row")
@@ -108,7 +108,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     found = found.unionByName(_verified(meet(rest, shown), tokens))
 
     status = firsts.join(found.withColumn("__gone", F.lit(True)), "entry", "left").select("entry", F.col("place").alias("first"), "__gone")
-    out = every.join(status, "entry").where(F.col("__gone") | (F.col("place") != F.col("first")))
+    out = every.select("place", "entry").join(status, "entry").where(F.col("__gone") | (F.col("place") != F.col("first")))
     return out.select("place.__row", "place.line_no")
 
 
