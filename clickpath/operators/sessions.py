@@ -55,6 +55,24 @@ def sessionize(events: DataFrame, key: str = "user_id", time: str = "event_time"
     )
 
 
+def merge_sessions(sessions: DataFrame, key: str = "user_id", gap_seconds: int = 1800) -> DataFrame:
+    """Joins sessions of a visitor that lie less than ``gap_seconds`` apart or overlap, and adds up their ``events``.
+
+    A visitor has at most one session per gap of time, so ordering them in one window partition is cheap.
+    """
+    order = Window.partitionBy(key).orderBy("session_start", "session_end")
+    end = F.max("session_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.unix_micros("session_start") - F.unix_micros(end) >= gap_seconds * MICROS
+    numbered = sessions.withColumn("__new", F.when(end.isNull() | apart, 1).otherwise(0)).withColumn(
+        "__sid", F.sum("__new").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    return numbered.groupBy(key, "__sid").agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("events").alias("events"),
+    ).drop("__sid")
+
+
 def consecutive_gaps(events: DataFrame, key: str = "user_id", time: str = "event_time",
                      bucket_seconds: int = 3600) -> DataFrame:
     """Every gap in seconds between consecutive events of a visitor (zero for equal times).

@@ -12,7 +12,7 @@ from clickpath.plans.common import LAKE_COLUMNS, lake
 from clickpath.schemas import LAKE_EVENT_SCHEMA, RAW_EVENT_SCHEMA
 from clickpath.session import fresh_dir
 from clickpath.sources.files import read_csv, write_csv
-from clickpath.sources.lake import _fs, scan_lake
+from clickpath.sources.lake import _fs, is_streamed_root, scan_lake
 from clickpath.sources.layout import cluster_for_write
 
 
@@ -35,7 +35,7 @@ def _holds_files(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.listStatusIterator(hpath).hasNext())
 
 
-def write_clean_events(events: DataFrame, path: str, files_per_hour: int = 1) -> None:
+def write_clean_events(events: DataFrame, path: str) -> None:
     """Write complete events with ``event_time`` partitioned by ``dt``, replacing only the hours present.
 
     Into an existing table the write is a dynamic partition overwrite, which
@@ -43,7 +43,7 @@ def write_clean_events(events: DataFrame, path: str, files_per_hour: int = 1) ->
     has no hours to replace, so it gets a plain write and skips one rename
     per hour folder.
     """
-    clean = cluster_for_write(with_event_time(split_incomplete(events)[0]), "dt", files_per_hour)
+    clean = cluster_for_write(with_event_time(split_incomplete(events)[0]), "dt")
     if _holds_files(events.sparkSession, path):
         writer = clean.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:
@@ -78,6 +78,8 @@ def compact_lake(spark: SparkSession, lake_root: str, target_rows_per_file: int
     """
     root = lake_root.rstrip("/")
     run = uuid.uuid4().hex[:12]
+    if is_streamed_root(spark, root):
+        raise ValueError(f"{root} is owned by a streaming landing query, whose log names its files")
     staging = f"{root}/_compacting-{run}"
     events = scan_lake(spark, root, RAW_EVENT_SCHEMA)
     # One row per hour folder, used to size the files and to verify the copy;

@@ -14,7 +14,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from clickpath.schemas import RAW_EVENT_SCHEMA
 from clickpath.session import use_utc
-from clickpath.sources.layout import cluster_for_write
+from clickpath.sources.layout import ROWS_PER_TASK, cluster_for_write
 
 SINK_LOG = "_spark_metadata"
 
@@ -55,27 +55,20 @@ def scan_lake(spark: SparkSession, root: str, schema=RAW_EVENT_SCHEMA) -> DataFr
     return reader.json(root)
 
 
-def write_lake(df: DataFrame, root: str, mode: str = "append", max_records_per_file: int = 1_000_000,
-               files_per_hour: int = 1) -> None:
+def write_lake(df: DataFrame, root: str, mode: str = "append", rows_per_file: int = ROWS_PER_TASK) -> None:
     """Write events as JSON under ``dt=<hour>`` folders of a batch-owned root.
 
-    Rows are clustered by ``dt`` first so each folder gets few files; raise
-    ``files_per_hour`` for hours too large for one task.  Nulls are written as
-    JSON null.
+    Rows are clustered by ``dt`` first so each folder gets few files; an hour
+    with more than ``rows_per_file`` rows is written by several tasks.  Nulls
+    are written as JSON null.
     """
     spark = df.sparkSession
     if is_streamed_root(spark, root):
         raise ValueError(f"{root} is owned by a streaming landing query; publish to the topic instead")
     (
-        cluster_for_write(df, "dt", files_per_hour)
+        cluster_for_write(df, "dt", rows_per_file)
         .write.mode(mode)
         .option("ignoreNullFields", "false")
-        .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy("dt")
         .json(root)
     )
-
-
-def lake_partitions(spark: SparkSession, root: str) -> DataFrame:
-    """The ``dt`` folders of a lake with their row counts."""
-    return scan_lake(spark, root).groupBy("dt").agg(F.count(F.lit(1)).alias("rows"))

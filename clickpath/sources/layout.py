@@ -5,17 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickpath.operators.joins import join_dimension
+from clickpath.session import stored
 
-def cluster_for_write(df: DataFrame, key: str, files_per_value: int = 1, partitions: int | None = None) -> DataFrame:
-    """Spread rows over write tasks by ``key`` so each folder gets few files and every task has work.
+#: Rows of one folder that a single write task may take.
+ROWS_PER_TASK = 1_000_000
 
-    Rows of one key value go to ``files_per_value`` tasks, chosen by a hash of
-    the row (deterministic, so a retried task writes the same rows).  The task
-    count is explicit (by default the session's shuffle partitions), which
-    keeps adaptive execution from folding a many-folder write into one task.
+
+def cluster_for_write(df: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Spreads rows over write tasks by ``key``, so that each folder gets few files and every task has work.
+
+    The rows of a key are counted first; one with more than ``rows_per_task`` is dealt over several tasks by a hash
+    of the row, so a retried task writes the same rows. The task count is explicit, which keeps adaptive execution
+    from folding a write into many folders into one task.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if files_per_value <= 1:
-        return df.repartition(n, key)
-    salt = F.pmod(F.xxhash64(*df.columns), F.lit(files_per_value))
-    return df.repartition(n, key, salt)
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = df.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / rows_per_task).alias("__tasks"))
+    large = stored(sizes.where("__tasks > 1"), "large-folders")
+    part = F.pmod(F.xxhash64(*df.columns), F.coalesce("__tasks", F.lit(1)))
+    dealt = join_dimension(df, large, key, "left").withColumn("__part", part)
+    return dealt.repartition(n, key, "__part").select(*df.columns)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from clickpath.schemas import ENVELOPE_SCHEMA
 from clickpath.session import use_utc
+from clickpath.sources.lake import path_exists
 
 
 @dataclass
@@ -54,7 +55,12 @@ class KafkaTopic:
 
 @dataclass
 class ParquetTopic:
-    """A folder of messages in the envelope shape, readable as a batch or as a file stream."""
+    """A folder of messages in the envelope shape, readable as a batch or as a file stream.
+
+    Writes number their messages as a broker does: each task fills one partition, with offsets after the highest
+    one so far. Only one job may write at a time. As with a broker, a streaming batch that was cut off before its
+    checkpoint is sent again.
+    """
 
     path: str
     topic: str = "clickstream"
@@ -69,11 +75,20 @@ class ParquetTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.path)
 
+    def _next_offset(self, spark: SparkSession) -> int:
+        if not path_exists(spark, self.path):
+            return 0
+        highest = spark.read.schema(ENVELOPE_SCHEMA).parquet(self.path).agg(F.max("offset")).first()[0]
+        return 0 if highest is None else highest + 1
+
     def _shape(self, messages: DataFrame) -> DataFrame:
+        in_task = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
         cols = [
             (F.col("key") if "key" in messages.columns else F.lit(None)).cast("binary").alias("key"),
             F.col("value").cast("binary").alias("value"),
             F.lit(self.topic).alias("topic"),
+            F.spark_partition_id().alias("partition"),
+            (in_task + self._next_offset(messages.sparkSession)).alias("offset"),
             F.current_timestamp().alias("timestamp"),
         ]
         if "headers" in messages.columns:
@@ -84,12 +99,4 @@ class ParquetTopic:
         self._shape(messages).write.mode("append").parquet(self.path)
 
     def write_stream(self, messages: DataFrame, checkpoint: str):
-        return (
-            self._shape(messages).writeStream.format("parquet").option("path", self.path)
-            .option("checkpointLocation", checkpoint)
-        )
-
-
-def envelope_table(df: DataFrame) -> DataFrame:
-    """Select the envelope columns of a message table (as read from a broker)."""
-    return df.select(*[f.name for f in ENVELOPE_SCHEMA.fields])
+        return messages.writeStream.foreachBatch(lambda batch, _: self.write(batch)).option("checkpointLocation", checkpoint)

@@ -1,9 +1,9 @@
-"""The warehouse table: a Parquet table folder, or a table reached over JDBC.
+"""The warehouse table: a folder of Parquet versions, or a table reached over JDBC.
 
-Both replace a table the same safe way: the new rows are first written in
-full to a staging copy and counted, and only then copied over the target.  A
-job that fails while computing its rows therefore leaves the old table
-intact; only a failure during the final copy can leave it partly written.
+The Parquet table is replaced in one step: the new rows are written as a version of their own, and readers take it
+from the moment that Spark marks it as complete. A load that fails at any point leaves the old version in force.
+Over JDBC the rows are first written to a staging table, so a job that fails while it computes them leaves the old
+table as it was; only a failure during the final copy can leave it partly written.
 """
 
 from __future__ import annotations
@@ -13,33 +13,40 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickpath.sources.lake import _fs, path_exists
+
 
 @dataclass
 class ParquetWarehouse:
-    """A warehouse table stored as a Parquet folder on shared storage."""
+    """A warehouse table on shared storage; earlier versions stay until their owner removes them."""
 
     path: str
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path)
+    def _versions(self, spark: SparkSession) -> list[tuple[int, str]]:
+        fs, folder = _fs(spark, self.path)
+        names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+        return sorted(((int(name.split("-")[1]), name) for name in names if name.startswith("version-")), reverse=True)
 
-    def exists(self, spark: SparkSession) -> bool:
-        from clickpath.sources.lake import path_exists
+    def _current(self, spark: SparkSession) -> str | None:
+        paths = (f"{self.path}/{name}" for _, name in self._versions(spark))
+        return next((path for path in paths if path_exists(spark, f"{path}/_SUCCESS")), None)
 
-        return path_exists(spark, self.path)
+    def read(self, spark: SparkSession) -> DataFrame:
+        current = self._current(spark)
+        if current is None:
+            raise FileNotFoundError(f"no complete table in {self.path}")
+        return spark.read.parquet(current)
 
-    def _write(self, df: DataFrame, path: str) -> None:
-        df.write.mode("overwrite").parquet(path)
+    def exists(self, spark: SparkSession) -> bool:
+        return self._current(spark) is not None
 
     def replace(self, df: DataFrame) -> int:
         """Replace the table with ``df``; returns the number of rows loaded."""
         spark = df.sparkSession
-        staging = f"{self.path.rstrip('/')}__staging-{uuid.uuid4().hex[:12]}"
-        self._write(df, staging)
-        staged = spark.read.parquet(staging)
-        rows = staged.count()
-        self._write(staged, self.path)
-        return rows
+        number = max((n for n, _ in self._versions(spark)), default=0) + 1
+        path = f"{self.path}/version-{number}-{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return spark.read.parquet(path).count()
 
 
 @dataclass

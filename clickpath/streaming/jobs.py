@@ -3,6 +3,10 @@
 On a cluster the same transforms run over the Kafka topic or a continuously
 growing lake with a processing-time trigger; here each job processes what the
 table holds (``availableNow``) and returns its final result.
+
+Every job takes a ``work`` folder for its checkpoint and results. A run on the
+folder of an earlier one goes on where that one stopped and handles only new
+input; without a folder the job starts afresh.
 """
 
 from __future__ import annotations
@@ -12,13 +16,14 @@ from pyspark.sql import functions as F
 
 from clickpath.functions.messages import event_json, with_decoded_payload
 from clickpath.operators.cleaning import drop_incomplete, with_event_time
+from clickpath.operators.sessions import merge_sessions, sessionize
 from clickpath.schemas import ENVELOPE_SCHEMA, LAKE_EVENT_SCHEMA, LANDED_EVENT_SCHEMA
 from clickpath.session import fresh_dir
 from clickpath.sources.lake import scan_lake
 from clickpath.sources.tables import stream_table
 from clickpath.sources.topic import ParquetTopic
 from clickpath.streaming.landing import land_events
-from clickpath.streaming.sinks import changelog_writer, last_batch, latest_rows, run_available
+from clickpath.streaming.sinks import changelog_writer, fold_changes, latest_rows, run_available, write_changes
 
 # Sketch precision for streaming distinct counts: 2^14 registers, about 0.8% relative standard error.
 HLL_LG_K = 14
@@ -32,38 +37,38 @@ def _messages_stream(spark: SparkSession, root: str) -> DataFrame:
     return stream_table(spark, root, "click_messages", ENVELOPE_SCHEMA)
 
 
-def _run_changelog(spark: SparkSession, agg: DataFrame, keys: list[str], purpose: str, transform=None) -> DataFrame:
-    work = fresh_dir(spark, purpose)
-    run_available(agg.writeStream.foreachBatch(changelog_writer(f"{work}/updates", transform)),
-                  f"{work}/checkpoint", "update")
-    return latest_rows(spark, f"{work}/updates", keys)
+def _run_changelog(spark: SparkSession, agg: DataFrame, keys: list[str], work: str, transform=None) -> DataFrame:
+    log = f"{work}/updates"
+    run_available(agg.writeStream.foreachBatch(changelog_writer(log, transform)), f"{work}/checkpoint", "update")
+    fold_changes(spark, log, keys)
+    return latest_rows(spark, log, keys)
 
 
-def stream_product_counts(spark: SparkSession, root: str) -> DataFrame:
+def stream_product_counts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Running count of complete events per product; updated counts are published after each micro-batch."""
     counts = drop_incomplete(_lake_stream(spark, root)).groupBy("product_id").agg(
         F.count(F.lit(1)).alias("click_count")
     )
-    return _run_changelog(spark, counts, ["product_id"], "stream-product-counts")
+    return _run_changelog(spark, counts, ["product_id"], work or fresh_dir(spark, "stream-product-counts"))
 
 
-def stream_hourly_product_counts(spark: SparkSession, root: str) -> DataFrame:
+def stream_hourly_product_counts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Running events and clicks per (hour, product); a late event updates its own hour (no hour closes)."""
     counts = drop_incomplete(_lake_stream(spark, root)).groupBy("dt", "product_id").agg(
         F.count(F.lit(1)).alias("event_count"),
         F.sum(F.when(F.col("action") == "click", 1).otherwise(0)).cast("bigint").alias("clicks"),
     )
-    return _run_changelog(spark, counts, ["dt", "product_id"], "stream-hourly-product-counts")
+    return _run_changelog(spark, counts, ["dt", "product_id"], work or fresh_dir(spark, "stream-hourly-product-counts"))
 
 
-def stream_reject_counts(spark: SparkSession, root: str) -> DataFrame:
+def stream_reject_counts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Running count of topic messages that landing must reject, by reason."""
     decoded = with_decoded_payload(_messages_stream(spark, root).select("value"))
     counts = decoded.where(F.col("reason").isNotNull()).groupBy("reason").agg(F.count(F.lit(1)).alias("messages"))
-    return _run_changelog(spark, counts, ["reason"], "stream-reject-counts")
+    return _run_changelog(spark, counts, ["reason"], work or fresh_dir(spark, "stream-reject-counts"))
 
 
-def stream_approx_hourly_users(spark: SparkSession, root: str) -> DataFrame:
+def stream_approx_hourly_users(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Running HyperLogLog sketch of distinct visitors per event hour, kept as streaming state."""
     sketches = drop_incomplete(_lake_stream(spark, root)).groupBy("dt").agg(
         F.count(F.lit(1)).alias("events"), F.hll_sketch_agg("user_id", HLL_LG_K).alias("sketch")
@@ -73,51 +78,54 @@ def stream_approx_hourly_users(spark: SparkSession, root: str) -> DataFrame:
         est = F.hll_sketch_estimate("sketch")
         return batch.select("dt", "events", F.least(est, F.col("events")).cast("bigint").alias("users_estimate"))
 
-    return _run_changelog(spark, sketches, ["dt"], "stream-hourly-users", estimate)
-
+    return _run_changelog(spark, sketches, ["dt"], work or fresh_dir(spark, "stream-hourly-users"), estimate)
 
-def stream_user_sessions(spark: SparkSession, root: str, gap: str = "1799 seconds 999999 microseconds") -> DataFrame:
-    """Visitor sessions over the lake stream with Spark's session windows; late rows merge into sessions.
 
-    Session windows join events that lie exactly a gap apart, so the default is a microsecond under half an
-    hour: events 30 minutes apart start a new session, as in the batch job.
+def stream_user_sessions(spark: SparkSession, root: str, work: str | None = None, gap_seconds: int = 1800) -> DataFrame:
+    """Visitor sessions over the lake stream; late rows extend or join the sessions they belong to.
 
-    With no watermark a session never closes, so the query runs in complete
-    mode and each micro-batch republishes the session table.
+    Each micro-batch is cut into sessions, which are merged with the earlier sessions of the same visitors.
+    Sessions of other visitors are neither read into the merge nor written again.
     """
+    work = work or fresh_dir(spark, "stream-user-sessions")
+    log = f"{work}/updates"
+    columns = ["user_id", "session_start", "session_end", "events"]
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        found = sessionize(batch, gap_seconds=gap_seconds).groupBy("user_id", "session_start").agg(
+            F.max("event_time").alias("session_end"), F.count(F.lit(1)).alias("events")
+        ).persist()
+        earlier = latest_rows(batch.sparkSession, log, ["user_id"], before=batch_id)
+        if earlier is not None:
+            touched = earlier.join(found.select("user_id").distinct(), "user_id", "left_semi")
+            merged = merge_sessions(found.unionByName(touched), gap_seconds=gap_seconds)
+        else:
+            merged = found
+        write_changes(merged.select(*columns), log, batch_id)
+        found.unpersist()
+
     timed = with_event_time(drop_incomplete(_lake_stream(spark, root))).where(F.col("event_time").isNotNull())
-    sessions = timed.groupBy("user_id", F.session_window("event_time", gap).alias("w")).agg(
-        F.min("event_time").alias("session_start"),
-        F.max("event_time").alias("session_end"),
-        F.count(F.lit(1)).alias("events"),
-    )
-    work = fresh_dir(spark, "stream-user-sessions")
-    run_available(
-        sessions.writeStream.foreachBatch(
-            changelog_writer(f"{work}/updates", lambda b: b.select("user_id", "session_start", "session_end", "events"))
-        ),
-        f"{work}/checkpoint",
-        "complete",
-    )
-    return last_batch(spark, f"{work}/updates")
+    run_available(timed.writeStream.foreachBatch(merge), f"{work}/checkpoint")
+    fold_changes(spark, log, ["user_id"])
+    return latest_rows(spark, log, ["user_id"]).select(*columns)
 
 
-def land_topic_to_lake(spark: SparkSession, root: str) -> DataFrame:
+def land_topic_to_lake(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Land every topic message into the hour-partitioned lake (rejects apart) and return the landed lake."""
-    work = fresh_dir(spark, "landing")
+    work = work or fresh_dir(spark, "landing")
     land_events(_messages_stream(spark, root), f"{work}/lake", f"{work}/rejects", f"{work}/checkpoint")
     return scan_lake(spark, f"{work}/lake", LANDED_EVENT_SCHEMA).select(
         "source_partition", "source_offset", "dt", "user_id", "product_id", "action", "timestamp"
     )
 
 
-def publish_event_stream(spark: SparkSession, root: str) -> DataFrame:
+def publish_event_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Publish each lake row as a keyless UTF-8 JSON message; returns the published messages.
 
     The topic is a Parquet envelope folder here; a
     :class:`clickpath.sources.topic.KafkaTopic` takes the same stream.
     """
-    work = fresh_dir(spark, "publish")
+    work = work or fresh_dir(spark, "publish")
     topic = ParquetTopic(f"{work}/topic")
     rows = _lake_stream(spark, root)
     msgs = rows.select(F.lit(None).cast("binary").alias("key"), event_json().cast("binary").alias("value"))

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickpath.functions.messages import with_decoded_payload
-from clickpath.sources.layout import cluster_for_write
 
-LANDED_COLUMNS = ["source_partition", "source_offset", "user_id", "product_id", "action", "timestamp", "dt"]
+#: Offsets of one hour that a write task takes from each topic partition at a time.
+OFFSETS_PER_TASK = 100_000
 
 
 def route_messages(envelope: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -34,16 +34,22 @@ def route_messages(envelope: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def land_events(envelope: DataFrame, lake_root: str, rejects_root: str, checkpoint_root: str,
-                available_now: bool = True, processing_time: str | None = None) -> list:
+                available_now: bool = True, processing_time: str | None = None,
+                offsets_per_task: int = OFFSETS_PER_TASK) -> list:
     """Start the landing and rejects queries over a streaming message envelope.
 
     With ``available_now`` both queries process what the topic holds and stop
     (a scheduled backfill); otherwise they run continuously on the given
     processing-time trigger.
+
+    The messages of an hour are dealt over write tasks by ranges of their offset,
+    so many tasks write a busy hour and a quiet one gets a single file.
     """
     landed, rejected = route_messages(envelope)
+    tasks = int(envelope.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = landed.repartition(tasks, "dt", F.floor(F.col("source_offset") / offsets_per_task))
     writers = [
-        cluster_for_write(landed, "dt").writeStream.format("json").option("ignoreNullFields", "false").partitionBy("dt")
+        dealt.writeStream.format("json").option("ignoreNullFields", "false").partitionBy("dt")
         .option("path", lake_root).option("checkpointLocation", f"{checkpoint_root}/landed"),
         rejected.writeStream.format("parquet").option("path", rejects_root)
         .option("checkpointLocation", f"{checkpoint_root}/rejected"),
