@@ -40,7 +40,8 @@ class LoadReport:
     preview: list = field(default_factory=list)
 
 
-def _require_rows(df: DataFrame, what: str) -> None:
+def require_rows(df: DataFrame, what: str) -> None:
+    """Stops a job whose input is empty."""
     if df.isEmpty():
         raise ValueError(f"{what} is missing or empty")
 
@@ -54,8 +55,8 @@ def run_product_activity_load(raw_events: DataFrame, products: DataFrame, target
     loaded table is read back and compared with the result as multisets.
     Errors are raised to the caller; the session is never stopped here.
     """
-    _require_rows(raw_events, "event lake")
-    _require_rows(products, "product catalog")
+    require_rows(raw_events, "event lake")
+    require_rows(products, "product catalog")
     raw_obs, clean_obs, cat_obs = Observation("raw"), Observation("cleaned"), Observation("catalog")
     raw = raw_events.observe(raw_obs, F.count(F.lit(1)).alias("rows"))
     cleaned = conform_events(drop_incomplete(raw)).observe(clean_obs, F.count(F.lit(1)).alias("rows"))
@@ -74,6 +75,7 @@ def run_product_activity_load(raw_events: DataFrame, products: DataFrame, target
     loaded = target.read(result.sparkSession).select(*ACTIVITY_COLUMNS)
     verification = multiset_counts(result, loaded).first().asDict()
     preview = [r.asDict() for r in loaded.orderBy("product_id").limit(preview_rows).collect()]
+    log.info("first rows: %s", preview)
     result.unpersist()
     if verification["missing_rows"] or verification["extra_rows"]:
         raise RuntimeError(f"warehouse table differs from the result: {verification}")

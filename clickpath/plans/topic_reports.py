@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickpath.functions.events import event_time
+from clickpath.functions.events import dt_day, event_time
 from clickpath.functions.messages import with_decoded_payload, with_json_object
 from clickpath.plans.common import messages
 
@@ -148,3 +148,21 @@ SELECT value, count(*) AS copies, arg_min("partition", ("timestamp", "partition"
        (epoch_us(max("timestamp")) - epoch_us(min("timestamp"))) / 1e6 AS span_seconds
 FROM click_messages WHERE value IS NOT NULL GROUP BY value HAVING count(*) >= 2
 """
+
+
+def daily_count_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """How complete each event day's count is as days pass, to know when a daily report is final.
+
+    Per day as written in the events and days until arrival at the broker (negative for events dated ahead): the
+    messages that arrived, those so far, and their share of all messages of that day. Messages that landing rejects
+    are left out.
+    """
+    sent = messages(spark, root).select("value", F.col("timestamp").alias("sent"))
+    landable = with_decoded_payload(sent).where(F.col("reason").isNull())
+    day = dt_day("dt")
+    arrived = landable.groupBy(day.alias("event_date"), F.datediff(F.to_date("sent"), day).alias("lag_days")).agg(
+        F.count(F.lit(1)).alias("arrived")
+    )
+    of_day = Window.partitionBy("event_date")
+    so_far = F.sum("arrived").over(of_day.orderBy("lag_days"))
+    return arrived.withColumn("arrived_so_far", so_far).withColumn("share", F.col("arrived_so_far") / F.sum("arrived").over(of_day))

@@ -3,6 +3,7 @@
 import pytest
 
 from clickpath.plans import activity as a
+from clickpath.plans import audience as au
 from clickpath.plans import catalog_jobs as c
 from clickpath.plans import co_clicks as g
 from clickpath.plans import lake_reports as r
@@ -51,6 +52,8 @@ CASES = {
     "topic_hourly_throughput": (t.topic_hourly_throughput, t.TOPIC_HOURLY_THROUGHPUT_SQL),
     "topic_partition_summary": (t.topic_partition_summary, t.TOPIC_PARTITION_SUMMARY_SQL),
     "repeated_message_payloads": (t.repeated_message_payloads, t.REPEATED_MESSAGE_PAYLOADS_SQL),
+    "rolling_active_users": (au.rolling_active_users, au.ROLLING_ACTIVE_USERS_SQL),
+    "next_product_paths": (au.next_product_paths, au.NEXT_PRODUCT_PATHS_SQL),
     "co_clicked_product_pairs": (g.co_clicked_product_pairs, g.CO_CLICKED_PRODUCT_PAIRS_SQL),
 }
 
