@@ -56,6 +56,20 @@ def with_json_object(df: DataFrame, value: str, name: str) -> DataFrame:
     return _materialize(staged, **{name: F.when(alone & is_object, first)}).drop("__text", "__w")
 
 
+def event_fields(v: Column) -> dict[str, Column]:
+    """Visitor, product and action of a JSON object; null where a value is missing or of another type."""
+
+    def text(name: str) -> Column:
+        return F.when(_json_type(F.variant_get(v, f"$.{name}", "variant")) == "STRING", F.variant_get(v, f"$.{name}", "string"))
+
+    integral = _json_type(F.variant_get(v, "$.product_id", "variant")).isin(*_INTEGRAL)
+    return {
+        "user_id": text("user_id"),
+        "product_id": F.when(integral, F.try_variant_get(v, "$.product_id", "int")),
+        "action": text("action"),
+    }
+
+
 def with_decoded_payload(df: DataFrame, value: str = "value") -> DataFrame:
     """Add ``reason`` and the decoded event fields of each message.
 
@@ -82,21 +96,12 @@ def with_decoded_payload(df: DataFrame, value: str = "value") -> DataFrame:
     staged = staged.drop(*[c for c in out_cols if c in staged.columns]).withColumn("__reason", reason)
     ok = F.col("__reason").isNull()
 
-    def string_field(name: str) -> Column:
-        fv = F.variant_get(v, f"$.{name}", "variant")
-        return F.when(ok & (_json_type(fv) == "STRING"), F.variant_get(v, f"$.{name}", "string"))
-
-    pid_v = F.variant_get(v, "$.product_id", "variant")
-    product_id = F.when(
-        ok & _json_type(pid_v).isin(*_INTEGRAL), F.try_variant_get(v, "$.product_id", "int")
-    )
+    fields = {name: F.when(ok, value) for name, value in event_fields(v).items()}
     decoded = _materialize(
         staged,
         reason=F.col("__reason"),
         dt=F.when(ok, hour_key_of_parts(F.col("__parts"))),
-        user_id=string_field("user_id"),
-        product_id=product_id,
-        action=string_field("action"),
+        **fields,
         timestamp=F.when(ok, F.col("__ts")),
     )
     keep = [c for c in df.columns if c not in out_cols]

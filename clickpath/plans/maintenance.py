@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from clickpath.sources.files import read_csv, write_csv
 from clickpath.sources.lake import _fs, is_streamed_root, scan_lake
 from clickpath.sources.layout import cluster_for_write
 
+log = logging.getLogger(__name__)
+
 
 def quarantine_incomplete(events: DataFrame, quarantine: str) -> DataFrame:
     """Write incomplete rows with their first failing field to ``quarantine``; return the passing rows."""
@@ -158,20 +161,18 @@ def update_product_totals(events: DataFrame, state_root: str) -> dict:
     ``processed`` (dt, rows).  A run counts only when both tables carry
     Spark's ``_SUCCESS`` marker, so a run interrupted before that leaves the
     previous totals current and is redone in full next time.  An hour whose
-    row count changed since it was processed is reported, never silently
-    skipped or double counted.
+    row count changed since it was processed is logged and listed in the run's
+    ``changed`` table, never silently skipped or double counted.
     """
     spark = events.sparkSession
     totals, processed, last = incremental_totals_state(spark, state_root)
     seen = events.groupBy("dt").agg(F.count(F.lit(1)).alias("rows"))
     if processed is None:
-        new_parts, changed = seen, []
+        new_parts, changed = seen, seen.limit(0)
     else:
         new_parts = seen.join(processed.select("dt"), "dt", "left_anti")
-        changed = [
-            r["dt"] for r in seen.alias("s").join(processed.alias("p"), "dt")
-            .where(F.col("s.rows") != F.col("p.rows")).select("dt").collect()
-        ]
+        before = processed.withColumnRenamed("rows", "rows_before")
+        changed = seen.join(before, "dt").where("rows != rows_before").select("dt", "rows")
     complete = split_incomplete(events.join(new_parts.select("dt"), "dt", "left_semi"))[0]
     delta = complete.groupBy("product_id").agg(F.count(F.lit(1)).alias("click_count"), F.max("dt").alias("last_dt"))
     merged = delta if totals is None else totals.unionByName(delta).groupBy("product_id").agg(
@@ -180,8 +181,13 @@ def update_product_totals(events: DataFrame, state_root: str) -> dict:
     run = last + 1
     base = f"{state_root}/runs/run={run}"
     merged.write.mode("overwrite").parquet(f"{base}/totals")
-    log = new_parts if processed is None else processed.unionByName(new_parts.select("dt", "rows"))
-    log.write.mode("overwrite").parquet(f"{base}/processed")
+    changed.write.mode("overwrite").parquet(f"{base}/changed")
+    changed = spark.read.parquet(f"{base}/changed")
+    n_changed = changed.count()
+    if n_changed:
+        log.warning("%d hours changed after they were counted; see %s/changed", n_changed, base)
+    done = new_parts if processed is None else processed.unionByName(new_parts.select("dt", "rows"))
+    done.write.mode("overwrite").parquet(f"{base}/processed")
     return {"run": run, "changed_partitions": changed}
 
 

@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickpath.functions.messages import with_decoded_payload
+from clickpath.functions.events import format_event_time
+from clickpath.functions.messages import event_fields, with_decoded_payload, with_json_object
 
 #: Offsets of one hour that a write task takes from each topic partition at a time.
 OFFSETS_PER_TASK = 100_000
@@ -64,6 +65,22 @@ def land_events(envelope: DataFrame, lake_root: str, rejects_root: str, checkpoi
     return queries
 
 
+def recover_rejects(envelope: DataFrame) -> DataFrame:
+    """Messages that landing rejects, dated by their arrival where they still hold an event.
+
+    A payload that is a JSON object is ``recovered``: its time and hour are those of the broker. The event columns
+    of all others are null.
+    """
+    sent = envelope.select("topic", "partition", "offset", "value", F.col("timestamp").alias("sent"))
+    rejected = with_decoded_payload(sent).where(F.col("reason").isNotNull()).select(*sent.columns)
+    parsed = with_json_object(rejected, "value", "__v").withColumn("recovered", F.col("__v").isNotNull())
+    arrival = {"dt": F.date_format("sent", "yyyy-MM-dd-HH"), "timestamp": format_event_time("sent")}
+    found = {name: F.when(F.col("recovered"), value) for name, value in (event_fields(F.col("__v")) | arrival).items()}
+    return parsed.withColumns(found).select(
+        "topic", "partition", "offset", "value", "recovered", "dt", "user_id", "product_id", "action", "timestamp"
+    )
+
+
 def landing_offset_progress(messages: DataFrame, landed: DataFrame, rejects: DataFrame) -> DataFrame:
     """How far landing has got through each topic partition.
 

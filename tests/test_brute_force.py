@@ -163,10 +163,10 @@ def test_incremental_equals_full_count(spark, odd):
 def test_incremental_reports_changed_partitions(spark, small, scratch_dir):
     events = lake_reports.complete_lake(spark, small)
     first = maintenance.update_product_totals(events.where(F.col("dt") <= "2025-03-31-23"), scratch_dir)
-    assert first["changed_partitions"] == []
+    assert first["changed_partitions"].isEmpty()
     grown = events.unionByName(events.where(F.col("dt") == events.agg(F.min("dt")).first()[0]))
     second = maintenance.update_product_totals(grown, scratch_dir)
-    assert len(second["changed_partitions"]) == 1
+    assert second["changed_partitions"].count() == 1
 
 
 def test_approximate_distinct_users(spark, odd):

@@ -2,6 +2,7 @@
 
 import collections
 import datetime as dt
+import json
 import math
 
 import pytest
@@ -10,6 +11,7 @@ import brute
 from clickpath.plans import audience, event_chain, topic_reports
 from clickpath.plans.common import batches, catalog, lake
 from clickpath.sources.files import write_csv
+from clickpath.streaming import jobs
 
 
 def test_chain_gives_the_counts_of_all_landable_events(spark, odd, scratch_dir):
@@ -67,3 +69,20 @@ def test_visitor_segments_are_compact(spark, small):
     misplaced = sum(o > min(math.dist(p, m) for m in means.values()) + 1e-9 for o, p in zip(own, points, strict=True))
     assert misplaced <= 0.01 * len(rows)
     assert sum(o * o for o in own) <= 0.5 * sum(math.dist(p, mean(points)) ** 2 for p in points)
+
+
+def test_rejected_messages_land_once_in_the_hour_of_their_arrival(spark, odd, scratch_dir):
+    want = collections.Counter()
+    for m in brute.table(odd, "click_messages"):
+        reason, _ = brute.decode(m["value"])
+        if reason is not None:
+            held = isinstance(json.loads(m["value"]), dict) if reason in ("missing_timestamp", "bad_timestamp") else False
+            sent = m["timestamp"]
+            times = (sent.strftime("%Y-%m-%d-%H"), sent.strftime("%Y-%m-%dT%H:%M:%S.%f")) if held else (None, None)
+            want[(m["topic"], m["partition"], m["offset"], held, *times)] += 1
+    for _ in range(2):
+        rows = jobs.reland_rejected_messages(spark, odd, f"{scratch_dir}/work")
+        got = rows.select("topic", "partition", "offset", "recovered", "dt", "timestamp").collect()
+        assert collections.Counter(tuple(r) for r in got) == want
+    assert {r.recovered for r in got} == {True, False}
+    assert rows.where("recovered AND user_id IS NOT NULL").count() > 0
