@@ -2,8 +2,8 @@
 
 Documents are aggregated by the set of sources they belong to. A minimum-cost flow routes words from these
 patterns to the sources' quotas; the second and third use of a document cost more than the first, so
-repetition is spread as evenly as the quotas allow. Documents are then taken in a seeded order until their
-pattern has supplied its flow.
+repetition is spread as evenly as the quotas allow. Documents are then taken in a seeded order; one that is
+larger than what its pattern has still to supply is passed over, until no unused document fits.
 
 The flow is solved on the driver over sums: one row per pattern and one per source, whatever the number of
 documents. Defined results: a null text has size 0; a null source is a source of its own; documents without
@@ -28,8 +28,11 @@ from clickpath.sources.tables import read_table
 MOST_USES = 3
 SEED = 20250101
 
-#: Documents of a pattern are dealt over this many steps of the seeded order; only one step is sorted.
-STEPS = 4096
+#: Places in the seeded order have 62 bits; those that agree in all but the lowest 50 make one of 4,096 steps.
+STEP_BITS = 50
+
+#: Documents of a pattern that are read one by one in a round, unless a single step has more.
+READ_AT_ONCE = 2_000
 
 
 def weighted_targets(sizes: dict[str | None, int], weights: tuple[int, ...] = (1, 2, 3), most_uses: int = MOST_USES) -> dict[str | None, float]:
@@ -106,33 +109,72 @@ def route_words(patterns: dict[Hashable, tuple[int, tuple]], quotas: dict[str |
             room[e ^ 1] += step
 
 
+def first_fit(units: DataFrame, wanted: dict[int, int]) -> list[tuple[int, int, int]]:
+    """Goes along the seeded order and takes each unit that is no larger than what its group still wants.
+
+    ``units`` has ``group``, ``place`` and ``words``; ``wanted`` holds the words for each group. Returns rows of
+    group, place and limit: from that place on, only units of at most ``limit`` words are taken. Each round takes
+    whole steps while all their units fit, and reads the next ``READ_AT_ONCE`` units or so one by one.
+    """
+    spark = units.sparkSession
+    limits = still = [(g, 0, n) for g, n in wanted.items() if n > 0]
+    along = W.partitionBy("group").orderBy("step")
+
+    def read(table: pa.Table) -> pa.Table:
+        table = table.sort_by("place")
+        group, left, limit, end = (table[c][0].as_py() for c in ("group", "left", "limit", "end"))
+        out = []
+        for place, words in zip(table["place"].to_pylist(), table["words"].to_pylist(), strict=True):
+            if words <= left:
+                left -= words
+            elif words <= limit:
+                limit = left
+                out.append((group, place, left))
+        out.append((group, end, left))
+        return pa.table([pa.array(c, pa.int64()) for c in zip(*out, strict=True)], ["group", "place", "limit"])
+
+    while still:
+        now = F.broadcast(spark.createDataFrame(still, "group long, start long, limit long"))
+        fitting = units.join(now, "group").where("place >= start and words <= limit").withColumn("step", F.shiftright("place", STEP_BITS))
+        steps = fitting.groupBy("group", "step").agg(F.sum("words").alias("words"), F.count(F.lit(1)).alias("n"), F.first("limit").alias("limit"))
+        steps = steps.withColumn("left", F.col("limit") - F.sum("words").over(along) + F.col("words")).where("words > left")
+        steps = steps.withColumns({"read": F.sum("n").over(along), "least": F.first("n").over(along)}).where(F.col("read") <= F.greatest(F.lit(READ_AT_ONCE), "least"))
+        part = steps.groupBy("group").agg(F.min("step").alias("first"), F.max("step").alias("last"), F.min_by("left", "step").alias("left"))
+        rows = fitting.join(F.broadcast(part), "group").where("step between first and last")
+        rows = rows.select("group", "place", "words", "left", "limit", F.shiftleft(F.col("last") + 1, STEP_BITS).alias("end"))
+        found = [tuple(r) for r in rows.groupBy("group").applyInArrow(read, "group long, place long, limit long").collect()]
+        limits = limits + found
+        ends: dict[int, tuple[int, int, int]] = {}
+        for row in found:
+            ends[row[0]] = max(row, ends.get(row[0], row))
+        still = [row for row in ends.values() if row[2] > 0]
+    return limits
+
+
 def choose_documents(sized: DataFrame, supply: DataFrame, seed: int = SEED) -> DataFrame:
     """Adds ``copies``: how often the mix takes each document.
 
-    ``sized`` has ``doc_id``, ``pattern`` and ``size``; ``supply`` has one row per pattern with ``uses`` (how
-    often all its documents are taken) and ``extra`` (words to take once more, from some of them).
+    ``sized`` has ``doc_id``, ``pattern`` and ``size``; ``supply`` has one row per pattern with its number
+    ``group``, ``uses`` (how often all its documents are taken), ``extra`` (words to take once more, from some
+    of them) and ``share`` (the part of its words that these are).
     """
-    order = F.xxhash64(F.lit(seed), "doc_id")
-    docs = sized.withColumns({"__order": order, "__step": F.pmod(F.shiftrightunsigned(order, 20), F.lit(STEPS))})
-    same = lambda a, b: a["pattern"].eqNullSafe(b["pattern"])
-    steps = docs.groupBy("pattern", "__step").agg(F.sum("size").alias("__words"))
-    so_far = F.sum("__words").over(W.partitionBy("pattern").orderBy("__step"))
-    steps = steps.withColumn("__so_far", so_far)
-    edges = steps.join(F.broadcast(supply), same(steps, supply)).where("__so_far > extra").groupBy(steps["pattern"])
-    edges = edges.agg(F.min(F.struct("__step", (F.col("extra") - F.col("__so_far") + F.col("__words")).alias("left"))).alias("edge"))
-    plan = supply.join(edges, same(supply, edges), "left").select(supply["pattern"].alias("__pattern"), "uses", "extra", F.coalesce("edge.__step", F.lit(STEPS)).alias("__edge"), F.coalesce("edge.left", F.lit(0)).alias("__left"))
-    docs = docs.join(F.broadcast(plan), F.col("pattern").eqNullSafe(F.col("__pattern"))).drop("__pattern")
-    at_edge = docs.where("__step = __edge")
-    running = F.sum("size").over(W.partitionBy("pattern").orderBy("__order", "doc_id"))
-    at_edge = at_edge.withColumn("__more", (running <= F.col("__left")).cast("int"))
-    docs = docs.where("__step <> __edge").withColumn("__more", (F.col("__step") < F.col("__edge")).cast("int")).unionByName(at_edge)
-    # One more document of about the size that is still missing closes most of the gap that whole documents leave.
-    gap = docs.groupBy("pattern").agg((F.first("extra") - F.sum(F.col("size") * F.col("__more"))).alias("__gap")).withColumnRenamed("pattern", "__pattern")
-    open_docs = docs.where("__more = 0 and size > 0").join(F.broadcast(gap), F.col("pattern").eqNullSafe(F.col("__pattern")))
-    fill = open_docs.where("size < 2 * __gap").groupBy("pattern").agg(F.min(F.struct(F.abs(F.col("size") - F.col("__gap")).alias("off"), "__order", "doc_id")).alias("fill"))
-    fill = fill.select(F.col("pattern").alias("__pattern"), F.col("fill.doc_id").alias("__fill"))
-    docs = docs.join(F.broadcast(fill), F.col("pattern").eqNullSafe(F.col("__pattern")), "left")
-    copies = F.col("uses") + F.greatest("__more", F.coalesce((F.col("doc_id") == F.col("__fill")).cast("int"), F.lit(0)))
+    spark = sized.sparkSession
+    given = supply.withColumnRenamed("pattern", "__pattern")
+    place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 2)
+    docs = sized.join(F.broadcast(given), F.col("pattern").eqNullSafe(F.col("__pattern"))).drop("__pattern").withColumn("place", place)
+    units = stored(docs.where("size > 0 and extra > 0").groupBy("group", "place").agg(F.sum("size").alias("words")), "mix-units")
+    limits = first_fit(units, {r.group: r.extra for r in supply.select("group", "extra").collect()})
+    limits = spark.createDataFrame(limits, "group long, place long, limit long").groupBy("group").agg(F.collect_list(F.struct("place", "limit")).alias("limits"), F.max("limit").alias("extra"))
+    fits = F.forall("limits", lambda x: (F.col("place") < x["place"]) | (F.col("words") <= x["limit"]))
+    units = units.join(F.broadcast(limits), "group").select("group", "place", "words", "extra", fits.alias("more"))
+    # What is left is smaller than any unused document; one of less than twice its size still brings the mix nearer.
+    gap = units.groupBy("group").agg((F.first("extra") - F.sum(F.when(F.col("more"), F.col("words")).otherwise(0))).alias("gap"))
+    fill = units.where("not more").join(F.broadcast(gap), "group").where("words < 2 * gap")
+    fill = fill.groupBy("group").agg(F.min(F.struct("words", "place")).alias("fill")).select("group", "fill.place")
+    more = units.where("more").select("group", "place").unionByName(fill).withColumn("more", F.lit(1))
+    empty = (F.col("size") <= 0) & (F.col("place") < F.col("share") * float(1 << 62))
+    docs = docs.join(more, ["group", "place"], "left")
+    copies = F.col("uses") + F.when(F.coalesce("size", F.lit(0)) > 0, F.coalesce("more", F.lit(0))).otherwise(empty.cast("int"))
     return docs.select(*sized.columns, copies.cast("int").alias("copies"))
 
 
@@ -165,11 +207,12 @@ def mix_sources(docs: DataFrame, seed: int = SEED) -> DataFrame:
     targets = weighted_targets(sizes)
     flow = route_words(patterns, {s: round(t) for s, t in targets.items()})
     supply = []
-    for r in rows:
+    for group, r in enumerate(rows):
         size, words = r.size or 0, flow[tuple(r.pattern or ())]
         uses = min(MOST_USES, words // size) if size else 1
-        supply.append((r.pattern, uses, words - uses * size if size else 0, [float(size_of) for size_of in (sum(sizes[s] for s in r.pattern or ()), sum(targets[s] for s in r.pattern or ()))]))
-    kind = f"pattern {dict(sized.dtypes)['pattern']}, uses int, extra long, sums array<double>"
+        extra = words - uses * size if size else 0
+        supply.append((r.pattern, group, uses, extra, extra / size if size else 0.0, [float(size_of) for size_of in (sum(sizes[s] for s in r.pattern or ()), sum(targets[s] for s in r.pattern or ()))]))
+    kind = f"pattern {dict(sized.dtypes)['pattern']}, group long, uses int, extra long, share double, sums array<double>"
     given = spark.createDataFrame(supply, kind)
     chosen = choose_documents(sized, given.drop("sums"), seed)
     totals = given.select(F.col("pattern").alias("__pattern"), "sums")

@@ -142,6 +142,19 @@ def test_mix(docs):
     assert len(rows) == len(TEXTS) and all(r["size"] == len(words(TEXTS[r.doc_id])) and 0 <= r.copies <= 3 for r in rows)
 
 
+def test_mix_passes_over_long_documents(spark):
+    # Invented sizes: one document far longer than the others in each of two sources, and a repeated row.
+    sizes = [(i, "ab"[i % 2], 9_000 if i < 2 else 20 + i % 17) for i in range(2_000)]
+    rows = [(i, "w " * n, s) for i, s, n in [*sizes, sizes[7]]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for seed in range(4):
+        mix = mix_sources(docs, seed).collect()
+        for source in "ab":
+            own = [r for r in mix if r.source == source]
+            assert abs(sum(r["size"] * r.copies for r in own) - own[0].target) <= 20
+        assert len({r.copies for r in mix if r.doc_id == 7}) == 1
+
+
 def test_length_histogram(spark):
     lengths = [0, 3, 3, 2000, 5000]
     rows = length_histogram(spark.createDataFrame([(n,) for n in lengths], "n_tokens long")).collect()
