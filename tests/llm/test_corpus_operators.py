@@ -13,7 +13,7 @@ from clickpath.llm.language_model import score_documents
 from clickpath.llm.line_dedup import remove_repeated_lines
 from clickpath.llm.quality_rules import judge_documents, learn_rules
 from clickpath.llm.repeated_passages import remove_repeated_passages
-from clickpath.llm.shingle_join import similar_documents
+from clickpath.llm.shingle_join import first_of_each_group, similar_documents
 from clickpath.llm.source_mix import mix_sources, route_words, weighted_targets
 from clickpath.llm.token_lengths import length_histogram
 from clickpath.llm.web_archive import captures, index_captures, read_captures, write_archives
@@ -66,6 +66,18 @@ def test_similar_documents(docs):
     assert got == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
+def test_one_row_of_each_group_stays(spark):
+    # Invented rows: repeated ones, near copies with and without an id, one id with two texts, texts without words.
+    near, other, third = BASE.replace("word919", "other"), BASE[::-1], " ".join(f"t{i}" for i in range(50))
+    rows = [(2, BASE), (2, BASE), (3, near), (None, near), (None, other), (None, other), (None, other + " end"), (2, third), (5, ""), (5, ""), (6, None)]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in rows], "doc_id long, text string, source string").repartition(3)
+    out = first_of_each_group(docs)
+    kept = [(r.doc_id, r.text) for r in out.collect()]
+    assert out.columns == docs.columns and len(kept) == 5
+    assert {(2, BASE), (2, third), (5, ""), (6, None)} < set(kept)
+    assert [t.removesuffix(" end") for i, t in kept if i is None] == [other]
+
+
 def test_repeated_lines(docs):
     seen, expected = [], {}
     for i, text in TEXTS.items():
@@ -174,6 +186,6 @@ def test_archive_round_trip(spark, scratch_dir):
     assert [r.page_id for r in captures(index, ["https://www.example.org/5?q=ü"]).collect()] == [5]
 
 
-@pytest.mark.parametrize("operator", [similar_documents, remove_repeated_lines, remove_repeated_passages, compare_with_edits, mix_sources, lambda d: score_documents(d.withColumn("held_out", F.lit(False)))])
+@pytest.mark.parametrize("operator", [first_of_each_group, similar_documents, remove_repeated_lines, remove_repeated_passages, compare_with_edits, mix_sources, lambda d: score_documents(d.withColumn("held_out", F.lit(False)))])
 def test_empty_table(docs, operator):
     assert operator(docs.limit(0)).collect() == []
