@@ -113,6 +113,32 @@ def length_histogram(counted: DataFrame) -> DataFrame:
     )
 
 
+def at_limits(histogram: DataFrame, limits: list[int]) -> DataFrame:
+    """The row of each given context limit, whether or not a document has just that length.
+
+    Between two lengths, each longer document keeps one more token for each step of the limit, so the nearest
+    shorter length answers. An empty histogram gives no rows.
+    """
+    limit = F.col("limit")
+    shorter = F.max_by(F.struct("token_limit", "docs_over", "tokens_within", "share_fitting"), F.when(F.col("token_limit") <= limit, F.col("token_limit")))
+    rows = histogram.withColumn("limit", F.explode(F.lit(sorted(set(limits))).cast("array<long>"))).groupBy("limit")
+    rows = rows.agg(
+        F.sum(F.when(F.col("token_limit") == limit, F.col("n_docs")).otherwise(0)).alias("n_docs"),
+        F.sum("n_docs").alias("all_docs"),
+        F.first("total_tokens").alias("total_tokens"),
+        shorter.alias("shorter"),
+    )
+    docs_over = F.coalesce("shorter.docs_over", "all_docs")
+    return rows.select(
+        limit.alias("token_limit"),
+        "n_docs",
+        docs_over.alias("docs_over"),
+        (F.coalesce("shorter.tokens_within", F.lit(0)) + docs_over * (limit - F.coalesce("shorter.token_limit", F.lit(0)))).alias("tokens_within"),
+        "total_tokens",
+        F.coalesce("shorter.share_fitting", F.lit(0.0)).alias("share_fitting"),
+    )
+
+
 def length_quantile(histogram: DataFrame, share: float) -> DataFrame:
     """The smallest length that at least ``share`` of all documents do not exceed."""
     return histogram.where(F.col("share_fitting") >= share).agg(F.min("token_limit").alias("n_tokens"))
