@@ -19,7 +19,7 @@ import uuid
 import zlib
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -39,14 +39,21 @@ _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 _URL = re.compile(r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/:?#]*)(?::\d+)?([^#]*)", re.I)
 
 
+def encoded_url(url: str) -> str:
+    """The URL as records name it; encoding it again changes nothing."""
+    return quote(url, safe=":/?#[]@!$&()*+,;=%~")
+
+
 def reversed_host_key(url: str | None) -> str:
-    """``https://www.example.com/a?b#c`` becomes ``com,example,www)/a?b``."""
+    """``https://www.example.com/a?b#c`` becomes ``com,example,www)/a?b``; a URL and its encoded form have one key."""
     if not url:
         return "-"
+    url = encoded_url(url)
     m = _URL.match(url)
     if not m:
         return quote(url, safe="/?&=%:,")
-    return ",".join(reversed(m[1].lower().split("."))) + ")" + quote(m[2] or "/", safe="/?&=%:,;+@!$'()*~")
+    host = quote(unquote(m[1]).lower(), safe="[]")
+    return ",".join(reversed(host.split("."))) + ")" + quote(m[2] or "/", safe="/?&=%:,;+@!$'()*~")
 
 
 def record_id(page_id: int) -> str:
@@ -61,7 +68,7 @@ def make_record(page_id: int, url: str | None, payload: bytes, refers_to: int |
         f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
         f"WARC-Record-ID: {record_id(page_id)}",
         f"WARC-Date: {captured}",
-        f"WARC-Target-URI: {quote(url or f'urn:page:{page_id}', safe=':/?#[]@!$&()*+,;=%~')}",
+        f"WARC-Target-URI: {encoded_url(url or f'urn:page:{page_id}')}",
         f"WARC-Payload-Digest: sha256:{hashlib.sha256(payload).hexdigest()}",
         f"Page-ID: {page_id}",
         f"Page-Length: {len(payload)}",
