@@ -3,8 +3,8 @@
 Pages become gzip-compressed WARC records, one member each, written by Spark's own file writer so that a
 lost task leaves nothing behind and any file system works. Captures are indexed by their URL with the host
 reversed (``com,example,www)/path``), sorted, and packed into compressed blocks of lines. A sparse directory
-keeps the first and last key of each block: a lookup finds its blocks there, binary-searches the lines
-and reads just the byte ranges they name.
+keeps the first and last key of each block: a lookup finds its blocks there and binary-searches the lines.
+Reading captures loads the archive files whole and unpacks just the byte ranges that the lines name.
 
 Pages with the same payload of at least 100 bytes are stored once: that with the smallest id is the response,
 the others revisit it. Defined results: a null page is an empty payload; a null URL is indexed under ``-``;
@@ -194,7 +194,7 @@ def captures(index: DataFrame, urls: list[str] | None = None) -> DataFrame:
 
 
 def read_captures(spark: SparkSession, archives: str, lines: DataFrame) -> DataFrame:
-    """Reads the records that index lines name, each from its own byte range."""
+    """Unpacks the records that index lines name; every archive file is loaded whole."""
     wanted = lines.groupBy("archive").agg(F.collect_list(F.struct("start", "length")).alias("ranges"))
     files = spark.read.format("binaryFile").load(archives).select(F.col("path").alias("archive"), "content")
 
