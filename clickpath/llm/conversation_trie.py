@@ -91,66 +91,67 @@ def subtree_sums(keys: np.ndarray, parents: np.ndarray, depth: np.ndarray, value
     return table.keys, sums
 
 
-def _beyond(rows: DataFrame, values: dict[str, Column], total: Callable, first: int, last: int) -> DataFrame:
-    """Per stretch of each conversation, totals over the stretches ``first`` to ``last`` away from it."""
-    sums = rows.groupBy("conv_id", "stretch").agg(*(total(v).alias(name) for name, v in values.items()))
+def _totals_elsewhere(rows: DataFrame, total: Callable, names: list[str], first: int, last: int, *also: Column) -> DataFrame:
+    """Per stretch of a conversation, totals over those ``first`` to ``last`` away from it, where there are any."""
+    sums = rows.groupBy("conv_id", "stretch").agg(*(total(c).alias(c) for c in names), *also)
     others = W.partitionBy("conv_id").orderBy("stretch").rowsBetween(first, last)
-    return sums.select("conv_id", "stretch", *(F.coalesce(total(name).over(others), F.lit(0)).alias(f"{name}_beyond") for name in values))
+    return sums.withColumns({c: total(c).over(others) for c in names}).where(F.col(names[0]).isNotNull())
+
+
+def _running(rows: DataFrame, total: Callable, names: list[str], *order: str | Column) -> DataFrame:
+    """Adds running totals over each conversation. Earlier stretches enter as one row at the head of each stretch."""
+    heads = _totals_elsewhere(rows, total, names, W.unboundedPreceding, -1).withColumn("head", F.lit(1))
+    so_far = W.partitionBy("conv_id", "stretch").orderBy(F.desc_nulls_last("head"), *order).rowsBetween(W.unboundedPreceding, 0)
+    joined = rows.unionByName(heads, allowMissingColumns=True)
+    return joined.withColumns({f"{c}_so_far": total(c).over(so_far) for c in names}).where("head IS NULL").drop("head")
 
 
 def _stretch(place: Column) -> Column:
-    return F.floor(place / STRETCH).alias("stretch")
+    return F.floor(place / STRETCH)
 
 
 def conversation_paths(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
     """One row per conversation and depth, from 0: the digests of the node there and of its parent, and the words of the last text."""
     role, text = (F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("role", "text"))
     compact = turns.select(
-        "conv_id", "turn", role.alias("role"), F.substring(text, 1, _OPENING).alias("opening"), F.xxhash64(role, text).alias("a"),
-        F.xxhash64(text, role).alias("b"), F.regexp_count(text, F.lit(WORD)).cast("long").alias("words"), _stretch(F.coalesce("turn", F.lit(-1))),
+        "conv_id", "turn", role.alias("role"), F.substring(text, 1, _OPENING).alias("opening"), F.xxhash64(role, text).alias("a"), F.xxhash64(text, role).alias("b"),
+        F.regexp_count(text, F.lit(WORD)).cast("long").alias("words"), _stretch(F.coalesce("turn", F.lit(0))).alias("stretch"), F.lit(1).alias("n"),
     )
-    earlier = (W.unboundedPreceding, -1)
-    order = W.partitionBy("conv_id", "stretch").orderBy(F.asc_nulls_first("turn"), "role", "opening", "a", "b")
-    placed = compact.join(_beyond(compact, {"n": F.lit(1)}, F.sum, *earlier), ["conv_id", "stretch"])
-    placed = placed.select("conv_id", "words", "a", "b", (F.col("n_beyond") + F.row_number().over(order)).alias("depth"))
-    own = {"key1": F.xxhash64("depth", "a", "b"), "key2": F.xxhash64("b", "a", "depth")}
-    keyed = stored(placed.select("conv_id", "depth", "words", _stretch(F.col("depth")), *(v.alias(k) for k, v in own.items())), "conversation-turns")
+    placed = _running(compact, F.sum, ["n"], F.asc_nulls_first("turn"), "role", "opening", "a", "b").withColumn("depth", F.col("n_so_far"))
     # A node's digest combines those of its turns, each of which depends on its place.
-    before = _beyond(keyed, {k: F.col(k) for k in _KEY}, F.bit_xor, *earlier)
-    so_far = W.partitionBy("conv_id", "stretch").orderBy("depth").rowsBetween(W.unboundedPreceding, 0)
-    node = {k: F.bit_xor(k).over(so_far).bitwiseXOR(F.col(f"{k}_beyond")) for k in _KEY}
-    parent = {f"parent{i}": node[k].bitwiseXOR(F.col(k)) for i, k in enumerate(_KEY, 1)}
-    columns = ["conv_id", "depth", "words", "stretch", *_KEY, *parent]
-    nodes = keyed.join(before, ["conv_id", "stretch"]).withColumns(parent | {f"__{k}": v for k, v in node.items()})
-    nodes = nodes.drop(*_KEY).withColumnsRenamed({f"__{k}": k for k in _KEY}).select(*columns)
+    own = {"turn1": F.xxhash64("depth", "a", "b"), "turn2": F.xxhash64("b", "a", "depth"), "stretch": _stretch(F.col("depth"))}
+    keyed = placed.select("conv_id", "depth", "words", *(v.alias(k) for k, v in own.items()))
+    nodes = _running(keyed, F.bit_xor, ["turn1", "turn2"], "depth").select(
+        "conv_id", "depth", "words", F.col("turn1_so_far").alias("key1"), F.col("turn2_so_far").alias("key2"),
+        *(F.col(f"turn{i}_so_far").bitwiseXOR(F.col(f"turn{i}")).alias(f"parent{i}") for i in (1, 2)),
+    )
     everyone = turns.select("conv_id") if conversations is None else turns.select("conv_id").union(conversations.select("conv_id"))
-    zero, none = F.lit(0).cast("long"), F.lit(None).cast("long")
-    roots = everyone.distinct().select("conv_id", *(v.alias(c) for c, v in zip(columns[1:], [zero] * 5 + [none] * 2, strict=True)))
-    return nodes.unionByName(roots)
+    roots = everyone.distinct().select("conv_id", *(F.lit(0).cast("long").alias(c) for c in ("depth", "words", *_KEY)))
+    return nodes.unionByName(roots, allowMissingColumns=True)
 
 
 def _sum_shards(paths: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Leaves and saved tokens in the subtree of each node."""
-    leaf = F.when(F.col("n_children").isNull(), 1).otherwise(0).cast("long")
-    values = {"n_leaves": leaf, "saved_tokens": (F.col("n_convs") - 1) * F.col("words")}
-    owned = nodes.select("conv_id", "depth", *(v.alias(c) for c, v in values.items()))
-    rows = paths.drop("words").join(owned, ["conv_id", "depth"], "left").fillna(0, list(values))
+    """Leaves and saved tokens in the subtree of each node, in parts that are still to be added up."""
+    names = ["n_leaves", "saved_tokens"]
+    place = ["depth", *_KEY, "parent1", "parent2"]
+    saved = (F.col("n_convs") - 1) * F.col("words")
+    owned = nodes.select("conv_id", *place, F.col("leaf").cast("long").alias("n_leaves"), saved.alias("saved_tokens"))
+    rows = paths.select("conv_id", *place, *(F.lit(0).cast("long").alias(c) for c in names)).unionByName(owned)
+    rows = rows.withColumn("stretch", _stretch(F.col("depth")))
     # What lies in later stretches of a conversation counts at the end of each earlier one.
-    later = _beyond(rows, {c: F.col(c) for c in values}, F.sum, 1, W.unboundedFollowing)
-    last = rows.groupBy("conv_id", "stretch").agg(F.max("depth").alias("last"))
-    rows = rows.join(later.join(last, ["conv_id", "stretch"]), ["conv_id", "stretch"])
-    rows = rows.withColumns({c: F.col(c) + F.when(F.col("depth") == F.col("last"), F.col(f"{c}_beyond")).otherwise(0) for c in values})
-    shards, names = max(1, -(-paths.count() // SHARD_ROWS)), list(values)
+    end = F.max_by(F.struct(*place), "depth").alias("end")
+    later = _totals_elsewhere(rows, F.sum, names, 1, W.unboundedFollowing, end).select("conv_id", "stretch", "end.*", *names)
+    inside = F.col("depth") % STRETCH > 0
+    rows = rows.unionByName(later).withColumns({c: F.when(inside, F.col(c)).otherwise(-1) for c in ("parent1", "parent2")})
+    shards = max(1, -(-paths.count() // SHARD_ROWS))
 
     def add_up(table: pa.Table) -> pa.Table:
-        column = lambda *names: np.column_stack([table[c].to_numpy() for c in names])
+        column = lambda *columns: np.column_stack([table[c].to_numpy() for c in columns])
         keys, sums = subtree_sums(column(*_KEY).view(_U), column("parent1", "parent2").view(_U), column("depth")[:, 0], column(*names))
         return pa.table(dict(zip([*_KEY, *names], [*keys.view(np.int64).T, *sums.T], strict=True)))
 
-    inside = F.col("depth") % STRETCH > 0
-    rows = rows.withColumns({c: F.when(inside, F.col(c)).otherwise(-1) for c in ("parent1", "parent2")}).withColumn("shard", F.pmod(F.xxhash64("conv_id", "stretch"), F.lit(shards)))
-    partial = rows.groupBy("shard").applyInArrow(add_up, "key1 long, key2 long, n_leaves long, saved_tokens long")
-    return partial.groupBy(*_KEY).agg(*(F.sum(c).alias(c) for c in values))
+    shard = F.pmod(F.xxhash64("conv_id", "stretch"), F.lit(shards)).alias("shard")
+    return rows.groupBy(shard).applyInArrow(add_up, "key1 long, key2 long, n_leaves long, saved_tokens long")
 
 
 def _end_digests(paths: DataFrame) -> DataFrame:
@@ -185,15 +186,21 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     conversations that end there.
     """
     paths = stored(conversation_paths(turns, conversations), "conversation-paths")
-    first = {c: F.any_value(c).alias(c) for c in ("depth", "words", "parent1", "parent2")}
-    found = paths.groupBy(*_KEY).agg(F.min("conv_id").alias("conv_id"), F.count(F.lit(1)).alias("n_convs"), *first.values())
-    nodes = stored(found, "conversation-nodes")
     parent = [F.col("parent1").alias("key1"), F.col("parent2").alias("key2")]
-    children = nodes.where("depth > 0").groupBy(*parent).agg(F.count(F.lit(1)).alias("n_children"))
-    nodes = stored(nodes.join(children, _KEY, "left"), "conversation-children")
+    continued = paths.where("depth > 0").select(*parent, F.lit(False).alias("leaf"))
+    found = paths.unionByName(continued, allowMissingColumns=True).groupBy(*_KEY).agg(
+        F.min("conv_id").alias("conv_id"), F.count("conv_id").alias("n_convs"), F.coalesce(F.min("leaf"), F.lit(True)).alias("leaf"),
+        *(F.max(c).alias(c) for c in ("depth", "words", "parent1", "parent2")),
+    )
+    nodes = stored(found, "conversation-nodes")
+    children = nodes.where("depth > 0").select(*parent, F.lit(1).cast("long").alias("n_children"))
+    about = nodes.drop("words", "leaf")
+    for more in (children, _sum_shards(paths, nodes), _end_digests(paths)):
+        about = about.unionByName(more, allowMissingColumns=True)
+    sums = {c: F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n_children", "n_leaves", "saved_tokens")}
+    known = {c: F.max(c).alias(c) for c in ("conv_id", "depth", "n_convs", "parent1", "parent2", "ends_sha256")}
+    about = about.groupBy(*_KEY).agg(*sums.values(), *known.values())
     parents = nodes.select(F.col("key1").alias("parent1"), F.col("key2").alias("parent2"), F.col("conv_id").alias("parent_conv_id"))
-    out = nodes.join(_sum_shards(paths, nodes), _KEY).join(_end_digests(paths), _KEY, "left").join(parents, ["parent1", "parent2"], "left")
-    return out.select(
-        "conv_id", "depth", "parent_conv_id", "n_convs", F.coalesce("n_children", F.lit(0)).cast("long").alias("n_children"),
-        "n_leaves", "saved_tokens", F.coalesce("ends_sha256", F.lit(hashlib.sha256().hexdigest())).alias("ends_sha256"),
+    return about.join(parents, ["parent1", "parent2"], "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", *sums, F.coalesce("ends_sha256", F.lit(hashlib.sha256().hexdigest())).alias("ends_sha256"),
     )
