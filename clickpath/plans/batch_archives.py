@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpath.functions.events import hour_key, is_routable
 from clickpath.functions.messages import event_json
 from clickpath.functions.text import int32_from_text
 from clickpath.plans.common import batches
-from clickpath.schemas import RAW_EVENT_SCHEMA
+from clickpath.schemas import BATCH_CSV_SCHEMA, RAW_EVENT_SCHEMA
 from clickpath.session import fresh_dir
-from clickpath.sources.lake import _fs, path_exists, scan_lake, write_lake
+from clickpath.sources.files import READ_OPTIONS, WRITE_OPTIONS, write_csv
+from clickpath.sources.folders import _fs, finish_rewrite, folder_names, path_exists, pending_content, store_rewrite
+from clickpath.sources.lake import scan_lake, write_lake
 from clickpath.sources.topic import ParquetTopic
 
 BATCH_FIELDS = ["user_id", "product_id", "action", "timestamp"]
@@ -62,23 +64,25 @@ def validate_event_batches(spark: SparkSession, root: str) -> DataFrame:
     return tagged.select("archive_key", "line_no", "valid", "reason")
 
 
-def archive_batches(lines: DataFrame, archive_root: str) -> list[str]:
+def archive_batches(lines: DataFrame, archive_root: str, keep_existing: bool = False) -> list[str]:
     """Write each batch as CSV with a header under ``<archive_root>/batch/csv_<stamp>.csv``.
 
     All archives are written by one job into a staging folder, one folder per
     archive with lines in order, and then renamed into place.  An existing
-    archive is never overwritten: the job fails before moving anything.
+    archive is never overwritten: the job fails before moving anything, or
+    with ``keep_existing`` leaves it as it is and writes only those missing.
     """
     spark = lines.sparkSession
     staging = f"{archive_root.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
     named = lines.withColumn("__archive", F.regexp_extract("archive_key", r"([^/]+)$", 1))
+    if keep_existing:
+        named = named.where(~F.col("__archive").isin(folder_names(spark, f"{archive_root.rstrip('/')}/batch")))
     (
         named.repartitionByRange("__archive", "line_no")
         .sortWithinPartitions("__archive", "line_no")
         .select("__archive", *BATCH_FIELDS)
         .write.partitionBy("__archive")
-        .options(**{"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""',
-                    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"})
+        .options(**WRITE_OPTIONS)
         .mode("errorifexists")
         .csv(staging)
     )
@@ -102,6 +106,68 @@ def archive_batches(lines: DataFrame, archive_root: str) -> list[str]:
     return [t for _, t in moves]
 
 
+def read_archives(spark: SparkSession, archive_root: str) -> DataFrame:
+    """All archived lines: ``archive_key`` (``batch/<archive>``) and the event fields as text."""
+    root = archive_root.rstrip("/")
+    content = pending_content(spark, root)
+    rewritten = [name.removeprefix("archive=") for name in folder_names(spark, content) if "=" in name] if content else []
+    paths = [f"{root}/batch/{name}" for name in folder_names(spark, f"{root}/batch") if name not in rewritten]
+    paths += [f"{content}/archive={name}" for name in rewritten]
+    if not paths:
+        return spark.createDataFrame([], "archive_key string, " + ", ".join(f"{c} string" for c in BATCH_FIELDS))
+    lines = spark.read.options(**READ_OPTIONS).schema(BATCH_CSV_SCHEMA).csv(paths)
+    archive = F.regexp_extract("_metadata.file_path", r"/(?:archive=)?([^/]+)/[^/]+$", 1)
+    return lines.select(F.concat(F.lit("batch/"), archive).alias("archive_key"), *BATCH_FIELDS)
+
+
+def erase_from_archives(spark: SparkSession, archive_root: str, erased: Column) -> list[str]:
+    """Rewrites the archives that hold lines for which ``erased`` is true, without these; returns their names."""
+    root = archive_root.rstrip("/")
+
+    def put(content: str) -> None:
+        for name in folder_names(spark, content):
+            if "=" in name:
+                rows = spark.read.options(**READ_OPTIONS).schema(BATCH_CSV_SCHEMA).csv(f"{content}/{name}")
+                write_csv(rows, f"{root}/batch/{name.removeprefix('archive=')}")
+
+    finish_rewrite(spark, root, put)
+    hit = read_archives(spark, root).where(erased).select("archive_key").distinct()
+    names = [r.archive_key.removeprefix("batch/") for r in hit.collect()]  # one per batch run
+
+    def write(path: str) -> None:
+        for name in names:
+            rows = spark.read.options(**READ_OPTIONS).schema(BATCH_CSV_SCHEMA).csv(f"{root}/batch/{name}")
+            write_csv(rows.where(~F.coalesce(erased, F.lit(False))), f"{path}/content/archive={name}")
+
+    if names:
+        store_rewrite(spark, root, write)
+        finish_rewrite(spark, root, put)
+    return names
+
+
+def sent_lines(topic_messages: DataFrame) -> DataFrame:
+    """Adds the archive line behind each message, as its headers name it."""
+
+    def header(key: str) -> Column:
+        return F.filter("headers", lambda h: h["key"] == key)[0]["value"].cast("string")
+
+    return topic_messages.withColumns({"archive_key": header("archive_key"), "line_no": header("line_no").cast("int")})
+
+
+def complete_backfill(lines: DataFrame, archive_root: str, topic) -> None:
+    """Archives batches and publishes their lines, as far as an earlier run has not done so.
+
+    Archives that exist stay untouched. A line counts as sent if a message on the topic names it in its headers, so a
+    run may stop anywhere and be repeated: each line ends up on the topic once. One backfill may run at a time.
+    """
+    spark = lines.sparkSession
+    archive_batches(lines, archive_root, keep_existing=True)
+    if topic.exists(spark):
+        sent = sent_lines(topic.read(spark)).select("archive_key", "line_no").where("line_no IS NOT NULL")
+        lines = lines.join(sent, ["archive_key", "line_no"], "left_anti")
+    replay_batches(lines, topic)
+
+
 def replay_batches(lines: DataFrame, topic) -> DataFrame:
     """One keyless JSON message per archived line, published to ``topic``.
 
@@ -133,15 +199,7 @@ def backfill_event_batches(spark: SparkSession, root: str) -> DataFrame:
     archive_batches(lines, f"{work}/archive")
     topic = ParquetTopic(f"{work}/topic")
     replay_batches(lines, topic)
-    published = topic.read(spark)
-    def header(k: str) -> F.Column:
-        return F.filter("headers", lambda h: h["key"] == k)[0]["value"].cast("string")
-
-    return published.select(
-        header("archive_key").alias("archive_key"),
-        header("line_no").cast("int").alias("line_no"),
-        F.col("value").cast("string").alias("value"),
-    )
+    return sent_lines(topic.read(spark)).select("archive_key", "line_no", F.col("value").cast("string").alias("value"))
 
 
 def batch_lines_as_events(lines: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ from clickpath.functions.text import (
 from clickpath.operators.cleaning import conform_products
 from clickpath.plans.common import catalog
 from clickpath.plans.sql import PRICE
+from clickpath.schemas import CATALOG_TEXT_SCHEMA
+from clickpath.sources.files import read_csv
 
 # The standard catalog categories.
 STANDARD_CATEGORIES = ("Electronics", "Books", "Clothing", "Home")
@@ -25,6 +27,16 @@ def conform_catalog(spark: SparkSession, root: str) -> DataFrame:
     return conform_products(catalog(spark, root)).select("product_id", "product_name", "category", "price")
 
 
+def read_catalog_export(spark: SparkSession, path: str) -> DataFrame:
+    """The catalog as exported to CSV; reading fails if the header does not name the declared columns in order."""
+    return read_csv(spark, path, CATALOG_TEXT_SCHEMA)
+
+
+def conform_catalog_export(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV export of the catalog with typed columns."""
+    return conform_products(read_catalog_export(spark, path))
+
+
 CONFORM_CATALOG_SQL = f"SELECT product_id, product_name, category, {PRICE} AS price FROM product_catalog"
 
 

@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 import logging
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpath.operators.cleaning import split_incomplete, with_event_time
 from clickpath.plans.common import LAKE_COLUMNS, lake
-from clickpath.schemas import LAKE_EVENT_SCHEMA, RAW_EVENT_SCHEMA
+from clickpath.schemas import LAKE_EVENT_SCHEMA
 from clickpath.session import fresh_dir
 from clickpath.sources.files import read_csv, write_csv
-from clickpath.sources.lake import _fs, is_streamed_root, scan_lake
+from clickpath.sources.lake import _fs, lake_files, rewrite_hours, scan_lake
 from clickpath.sources.layout import cluster_for_write
 
 log = logging.getLogger(__name__)
@@ -68,66 +67,15 @@ def export_events_csv(spark: SparkSession, root: str) -> DataFrame:
     return read_csv(spark, path, LAKE_EVENT_SCHEMA)
 
 
-def compact_lake(spark: SparkSession, lake_root: str, target_rows_per_file: int = 5_000_000) -> list[str]:
-    """Rewrite every ``dt`` folder of a batch-owned JSON lake into few large files.
+def compact_lake(spark: SparkSession, lake_root: str, target_bytes: int = 256 << 20) -> list[str]:
+    """Rewrites the hours of a batch-owned JSON lake that lie in more files than their size needs.
 
-    One job writes compacted copies of all folders to a hidden staging folder
-    and checks that each copy holds the same number of rows as its source.
-    Folders are then swapped one at a time: the old folder is moved aside
-    under ``_compacted_originals`` (never deleted, since its files are the
-    caller's) and the copy is moved into its place.  Readers see each hour
-    either before or after its swap; only during the instant between the two
-    renames of one folder is that hour absent.
+    Hours are chosen from the file listing, so compact ones are not read. Lines stay as they are. Returns the hours.
     """
-    root = lake_root.rstrip("/")
-    run = uuid.uuid4().hex[:12]
-    if is_streamed_root(spark, root):
-        raise ValueError(f"{root} is owned by a streaming landing query, whose log names its files")
-    staging = f"{root}/_compacting-{run}"
-    events = scan_lake(spark, root, RAW_EVENT_SCHEMA)
-    # One row per hour folder, used to size the files and to verify the copy;
-    # cached so the lake is counted once.
-    per_dt = events.groupBy("dt").agg(F.count(F.lit(1)).alias("rows")).cache()
-    files = F.greatest(F.lit(1), F.ceil(F.col("rows") / F.lit(target_rows_per_file))).cast("int")
-    # Spread each hour over as many files as its size needs; the salt is a hash
-    # of the row, so a retried task regroups exactly the same rows.
-    salted = events.join(F.broadcast(per_dt.select("dt", files.alias("__files"))), "dt").withColumn(
-        "__salt", F.pmod(F.xxhash64(*events.columns), F.col("__files").cast("long"))
-    )
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (
-        salted.repartition(n, "dt", "__salt")
-        .drop("__files", "__salt")
-        .write.option("ignoreNullFields", "false")
-        .partitionBy("dt")
-        .mode("errorifexists")
-        .json(staging)
-    )
-    copied = scan_lake(spark, staging, RAW_EVENT_SCHEMA).groupBy("dt").agg(F.count(F.lit(1)).alias("copied"))
-    mismatch = per_dt.join(copied, "dt", "full").where(
-        F.coalesce(F.col("rows"), F.lit(-1)) != F.coalesce(F.col("copied"), F.lit(-1))
-    )
-    differs = not mismatch.isEmpty()
-    per_dt.unpersist()
-    if differs:
-        raise RuntimeError("compacted copy differs from the lake; nothing was swapped")
-    fs, _ = _fs(spark, root)
-    jvm = spark.sparkContext._jvm
-    Path = jvm.org.apache.hadoop.fs.Path
-    aside = f"{root}/_compacted_originals/{run}"
-    fs.mkdirs(Path(aside))
-    swapped = []
-    for status in fs.listStatus(Path(staging)):
-        name = status.getPath().getName()
-        if not name.startswith("dt="):
-            continue
-        live = Path(f"{root}/{name}")
-        if not fs.rename(live, Path(f"{aside}/{name}")):
-            raise OSError(f"could not move {live} aside")
-        if not fs.rename(status.getPath(), live):
-            raise OSError(f"could not move the compacted copy of {name} into place")
-        swapped.append(name)
-    return swapped
+    size = lake_files(spark, lake_root).groupBy("dt").agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes"))
+    hours = [r.dt for r in size.where(F.col("files") > F.greatest(F.lit(1), F.ceil(F.col("bytes") / target_bytes))).collect()]
+    rewrite_hours(spark, lake_root, hours, lambda lines: lines)
+    return hours
 
 
 def incremental_totals_state(spark: SparkSession, state_root: str) -> tuple[DataFrame | None, DataFrame | None, int]:
@@ -153,7 +101,7 @@ def incremental_totals_state(spark: SparkSession, state_root: str) -> tuple[Data
     return spark.read.parquet(f"{base}/totals"), spark.read.parquet(f"{base}/processed"), best
 
 
-def update_product_totals(events: DataFrame, state_root: str) -> dict:
+def update_product_totals(events: DataFrame, state_root: str, hours: DataFrame | None = None) -> dict:
     """Add the complete events of hour partitions not processed before to the running per-product totals.
 
     The state is a pair of tables written by each run under
@@ -162,11 +110,13 @@ def update_product_totals(events: DataFrame, state_root: str) -> dict:
     Spark's ``_SUCCESS`` marker, so a run interrupted before that leaves the
     previous totals current and is redone in full next time.  An hour whose
     row count changed since it was processed is logged and listed in the run's
-    ``changed`` table, never silently skipped or double counted.
+    ``changed`` table, never silently skipped or double counted.  ``hours``
+    may give the sizes of all hours (``dt, rows``) where they are known without
+    counting.
     """
     spark = events.sparkSession
     totals, processed, last = incremental_totals_state(spark, state_root)
-    seen = events.groupBy("dt").agg(F.count(F.lit(1)).alias("rows"))
+    seen = events.groupBy("dt").agg(F.count(F.lit(1)).alias("rows")) if hours is None else hours
     if processed is None:
         new_parts, changed = seen, seen.limit(0)
     else:
@@ -191,11 +141,28 @@ def update_product_totals(events: DataFrame, state_root: str) -> dict:
     return {"run": run, "changed_partitions": changed}
 
 
+def count_new_hours(spark: SparkSession, lake_root: str, state_root: str) -> dict:
+    """:func:`update_product_totals` over a JSON lake: the file listing tells which hours are new or have grown.
+
+    Only files of new hours are opened. An hour has grown if its files hold more bytes than when it was counted.
+    """
+    hours = lake_files(spark, lake_root).groupBy("dt").agg(F.sum("length").alias("rows"))
+    _, processed, _ = incremental_totals_state(spark, state_root)
+    new = hours if processed is None else hours.join(processed, "dt", "left_anti")
+    # One entry per hour of the calendar.
+    events = scan_lake(spark, lake_root).where(F.col("dt").isin([r.dt for r in new.select("dt").collect()]))
+    return update_product_totals(events, state_root, hours)
+
+
+def product_totals(spark: SparkSession, state_root: str) -> DataFrame:
+    """The running totals as of the last complete run."""
+    return incremental_totals_state(spark, state_root)[0].select("product_id", "click_count", "last_dt")
+
+
 def incremental_product_counts(spark: SparkSession, root: str, first_until: str = "2025-03-31-23") -> DataFrame:
-    """Two incremental runs, first over hours up to ``first_until`` and then over the whole lake."""
+    """Two incremental runs over the lake table, first over hours up to ``first_until`` and then over all."""
     state = fresh_dir(spark, "product-totals")
     events = lake(spark, root)
     update_product_totals(events.where(F.col("dt") <= first_until), state)
     update_product_totals(events, state)
-    totals, _, _ = incremental_totals_state(spark, state)
-    return totals.select("product_id", "click_count", "last_dt")
+    return product_totals(spark, state)

@@ -43,6 +43,9 @@ class KafkaTopic:
             .option("includeHeaders", "true").load()
         )
 
+    def exists(self, spark: SparkSession) -> bool:
+        return True
+
     def write(self, messages: DataFrame) -> None:
         messages.write.format("kafka").options(**self._client()).option("topic", self.topic).save()
 
@@ -75,8 +78,12 @@ class ParquetTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.path)
 
-    def _next_offset(self, spark: SparkSession) -> int:
-        if not path_exists(spark, self.path):
+    def exists(self, spark: SparkSession) -> bool:
+        """False until the first message is written."""
+        return path_exists(spark, self.path)
+
+    def next_offset(self, spark: SparkSession) -> int:
+        if not self.exists(spark):
             return 0
         highest = spark.read.schema(ENVELOPE_SCHEMA).parquet(self.path).agg(F.max("offset")).first()[0]
         return 0 if highest is None else highest + 1
@@ -88,7 +95,7 @@ class ParquetTopic:
             F.col("value").cast("binary").alias("value"),
             F.lit(self.topic).alias("topic"),
             F.spark_partition_id().alias("partition"),
-            (in_task + self._next_offset(messages.sparkSession)).alias("offset"),
+            (in_task + self.next_offset(messages.sparkSession)).alias("offset"),
             F.current_timestamp().alias("timestamp"),
         ]
         if "headers" in messages.columns:

@@ -12,11 +12,14 @@ the hour of its own time, however late.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpath.functions.events import format_event_time
 from clickpath.functions.messages import event_fields, with_decoded_payload, with_json_object
+from clickpath.schemas import LANDED_EVENT_SCHEMA
+from clickpath.sources.folders import folder_names, path_exists
+from clickpath.sources.lake import scan_lake, write_lake
 
 #: Offsets of one hour that a write task takes from each topic partition at a time.
 OFFSETS_PER_TASK = 100_000
@@ -65,6 +68,51 @@ def land_events(envelope: DataFrame, lake_root: str, rejects_root: str, checkpoi
     return queries
 
 
+def land_with_audit(envelope: DataFrame, lake_root: str, rejects_root: str, audit_root: str, checkpoint: str,
+                    processing_time: str | None = None):
+    """Lands a topic with one query that decodes each message once and counts what became of it.
+
+    Each micro-batch writes its rejects, its events and last its counts per topic partition, so the audit can be read
+    while the query runs. The lake is a batch-owned one, which maintenance jobs may rewrite. A micro-batch that is
+    repeated after a failure replaces its rejects and counts, and leaves out the events that it has landed before.
+    Without ``processing_time`` the query handles what the topic holds and stops.
+    """
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        decoded = with_decoded_payload(batch.select("topic", "partition", "offset", "value")).persist()
+        good = F.col("reason").isNull()
+        events = decoded.where(good).select(
+            F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
+            "dt", "user_id", "product_id", "action", "timestamp",
+        )
+        rejects = f"{rejects_root}/batch={batch_id}"
+        if path_exists(spark, rejects) and folder_names(spark, lake_root):
+            hours = [r.dt for r in events.select("dt").distinct().collect()]
+            landed = scan_lake(spark, lake_root, LANDED_EVENT_SCHEMA).where(F.col("dt").isin(hours))
+            events = events.join(landed, ["dt", "source_partition", "source_offset"], "left_anti")
+        decoded.where(~good).select("topic", "partition", "offset", "value", "reason").write.mode("overwrite").parquet(rejects)
+        write_lake(events, lake_root)
+        counts = decoded.groupBy("topic", "partition").agg(
+            F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"), F.count(F.lit(1)).alias("messages"),
+            F.count_if(good).alias("landed"), F.count_if(~good).alias("rejected"),
+        )
+        counts.write.mode("overwrite").parquet(f"{audit_root}/batch={batch_id}")
+        decoded.unpersist()
+
+    writer = envelope.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
+    query = (writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)).start()
+    if not processing_time:
+        query.awaitTermination()
+    return query
+
+
+def landing_audit(spark: SparkSession, audit_root: str) -> DataFrame:
+    """What each micro-batch read from each topic partition, and how much of it was landed and rejected."""
+    counts = spark.read.parquet(audit_root)
+    return counts.select(F.col("batch").cast("bigint").alias("batch_id"), *(c for c in counts.columns if c != "batch"))
+
+
 def recover_rejects(envelope: DataFrame) -> DataFrame:
     """Messages that landing rejects, dated by their arrival where they still hold an event.
 
