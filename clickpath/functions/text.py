@@ -27,6 +27,11 @@ def int32_from_text(text: str | Column) -> Column:
     return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("int"))
 
 
+def small_letters(text: str | Column) -> Column:
+    """A to Z as small letters; other characters stay as they are."""
+    return F.translate(_col(text), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
 def product_label(name: str | Column) -> Column:
     """First character upper case, the rest lower case, then `` Product``; null stays null."""
     n = _col(name)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpath.functions.messages import event_json, with_decoded_payload
+from clickpath.functions.text import small_letters
 from clickpath.operators.cleaning import drop_incomplete
 from clickpath.plans.batch_archives import erase_from_archives
 from clickpath.schemas import RAW_EVENT_SCHEMA
@@ -22,8 +23,7 @@ RETENTION_DAYS = 90
 
 def _is_visitor(user_id: Column, visitors: list[str]) -> Column:
     """True for the given ids, whatever the case of their ASCII letters; null for a missing one."""
-    small = F.translate(user_id, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return small.isin([F.translate(F.lit(v), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz") for v in visitors])
+    return small_letters(user_id).isin([small_letters(F.lit(v)) for v in visitors])
 
 
 def _parsed(lines: DataFrame) -> DataFrame:

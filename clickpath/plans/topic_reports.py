@@ -166,3 +166,24 @@ def daily_count_completeness(spark: SparkSession, root: str) -> DataFrame:
     of_day = Window.partitionBy("event_date")
     so_far = F.sum("arrived").over(of_day.orderBy("lag_days"))
     return arrived.withColumn("arrived_so_far", so_far).withColumn("share", F.col("arrived_so_far") / F.sum("arrived").over(of_day))
+
+
+def message_fields(topic: DataFrame) -> DataFrame:
+    """Each top-level field of the messages that hold a JSON object, by the type of its value.
+
+    Returns how many messages have it and when the first and the last of them reached the broker. Fields are found in
+    the data, so a new one shows up by itself. Other messages are left out.
+    """
+    objects = with_json_object(topic.select(F.col("value").alias("payload"), "timestamp"), "payload", "object").where("object IS NOT NULL")
+    fields = objects.lateralJoin(topic.sparkSession.tvf.variant_explode(F.col("object").outer()))
+    kind = F.schema_of_variant("value")
+    json_type = F.when(kind == "STRING", "string").when(kind == "BOOLEAN", "boolean").when(kind == "VOID", "null")
+    json_type = json_type.when(kind.startswith("OBJECT"), "object").when(kind.startswith("ARRAY"), "array").otherwise("number")
+    return fields.groupBy(F.col("key").alias("field"), json_type.alias("json_type")).agg(
+        F.count(F.lit(1)).alias("messages"), F.min("timestamp").alias("first_time"), F.max("timestamp").alias("last_time")
+    )
+
+
+def message_field_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """The fields that topic messages carry, to notice when producers change their format."""
+    return message_fields(messages(spark, root))
