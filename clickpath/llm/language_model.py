@@ -33,6 +33,9 @@ from clickpath.sources.tables import read_table
 ORDER = 2
 STRENGTH = 10.0
 
+#: Bytes of text in a block, which one task holds with the keys and counts of its n-grams.
+BLOCK_BYTES = 6 << 20
+
 _U = np.uint64
 _END = mixed(np.array([0x656E64], dtype=_U))[0]
 _TURN = _U(0x9FB21C651E98DF25)
@@ -117,7 +120,7 @@ def score_documents(docs: DataFrame, order: int = ORDER, strength: float = STREN
     ``base_score`` is the log10-probability under word frequencies alone, ``score`` under the automaton.
     """
     spark = docs.sparkSession
-    n_blocks = 2 * docs.rdd.getNumPartitions()
+    n_blocks = (docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0) // BLOCK_BYTES + 1
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.coalesce("held_out", F.lit(False)).alias("held_out"))
     blocks = with_id_range(rows, n_blocks, "block")
     path = fresh_dir(spark, "ngram-counts") + "/counts"
