@@ -91,6 +91,11 @@ def subtree_sums(keys: np.ndarray, parents: np.ndarray, depth: np.ndarray, value
     return table.keys, sums
 
 
+def gathered(union: DataFrame) -> DataFrame:
+    """Gives a union as many tasks, and files when written, as one of its shuffled parts instead of those of all."""
+    return union.coalesce(int(union.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def _totals_elsewhere(rows: DataFrame, total: Callable, names: list[str], first: int, last: int, *also: Column) -> DataFrame:
     """Per stretch of a conversation, totals over those ``first`` to ``last`` away from it, where there are any."""
     sums = rows.groupBy("conv_id", "stretch").agg(*(total(c).alias(c) for c in names), *also)
@@ -185,10 +190,10 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     the tokens saved if every turn of the subtree is computed once and not for each member, and a digest of the
     conversations that end there.
     """
-    paths = stored(conversation_paths(turns, conversations), "conversation-paths")
+    paths = stored(gathered(conversation_paths(turns, conversations)), "conversation-paths")
     parent = [F.col("parent1").alias("key1"), F.col("parent2").alias("key2")]
     continued = paths.where("depth > 0").select(*parent, F.lit(False).alias("leaf"))
-    found = paths.unionByName(continued, allowMissingColumns=True).groupBy(*_KEY).agg(
+    found = gathered(paths.unionByName(continued, allowMissingColumns=True)).groupBy(*_KEY).agg(
         F.min("conv_id").alias("conv_id"), F.count("conv_id").alias("n_convs"), F.coalesce(F.min("leaf"), F.lit(True)).alias("leaf"),
         *(F.max(c).alias(c) for c in ("depth", "words", "parent1", "parent2")),
     )
@@ -199,7 +204,7 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
         about = about.unionByName(more, allowMissingColumns=True)
     sums = {c: F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n_children", "n_leaves", "saved_tokens")}
     known = {c: F.max(c).alias(c) for c in ("conv_id", "depth", "n_convs", "parent1", "parent2", "ends_sha256")}
-    about = about.groupBy(*_KEY).agg(*sums.values(), *known.values())
+    about = gathered(about).groupBy(*_KEY).agg(*sums.values(), *known.values())
     parents = nodes.select(F.col("key1").alias("parent1"), F.col("key2").alias("parent2"), F.col("conv_id").alias("parent_conv_id"))
     return about.join(parents, ["parent1", "parent2"], "left").select(
         "conv_id", "depth", "parent_conv_id", "n_convs", *sums, F.coalesce("ends_sha256", F.lit(hashlib.sha256().hexdigest())).alias("ends_sha256"),
