@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpath.llm.ranges import with_id_range
+from clickpath.llm.ranges import BLOCK_BYTES, blocks_for, with_id_range
 from clickpath.llm.words import mixed, pack, slices, split_points, unpack, word_keys
 from clickpath.session import fresh_dir
 from clickpath.sources.tables import read_table
@@ -33,9 +33,6 @@ from clickpath.sources.tables import read_table
 ORDER = 2
 STRENGTH = 10.0
 
-#: Bytes of text in a block, which one task holds with the keys and counts of its n-grams.
-BLOCK_BYTES = 6 << 20
-
 _U = np.uint64
 _END = mixed(np.array([0x656E64], dtype=_U))[0]
 _TURN = _U(0x9FB21C651E98DF25)
@@ -114,13 +111,13 @@ def count_ngrams(blocks: DataFrame, order: int, buckets: int) -> DataFrame:
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
-def score_documents(docs: DataFrame, order: int = ORDER, strength: float = STRENGTH) -> DataFrame:
+def score_documents(docs: DataFrame, order: int = ORDER, strength: float = STRENGTH, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Scores texts with a model of those whose ``held_out`` is false.
 
     ``base_score`` is the log10-probability under word frequencies alone, ``score`` under the automaton.
     """
     spark = docs.sparkSession
-    n_blocks = (docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0) // BLOCK_BYTES + 1
+    n_blocks = blocks_for(docs, block_bytes)
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.coalesce("held_out", F.lit(False)).alias("held_out"))
     blocks = with_id_range(rows, n_blocks, "block")
     path = fresh_dir(spark, "ngram-counts") + "/counts"

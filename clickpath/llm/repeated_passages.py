@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpath.llm.ranges import with_id_range
+from clickpath.llm.ranges import BLOCK_BYTES, blocks_for, with_id_range
 from clickpath.llm.words import mixed, pack, power_tables, prefix_hashes, slices, split_points, unpack
 from clickpath.operators.joins import join_dimension
 from clickpath.session import stored
@@ -166,12 +166,12 @@ def later_copies(rows: DataFrame) -> DataFrame:
     return stored(known.join(firsts, "same").where("doc_id > first").select("doc_id", "same.text_key").distinct(), "text-keys")
 
 
-def remove_repeated_passages(docs: DataFrame) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``doc_id``, sizes before and after, and the ``kept`` bytes of each document.
 
     Copies of a whole earlier text need no sort: they lose everything, or nothing if they are short.
     """
-    buckets = 2 * docs.rdd.getNumPartitions()
+    buckets = blocks_for(docs, block_bytes)
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     rows = rows.withColumn("text_key", F.xxhash64("text"))
     rows = join_dimension(rows, later_copies(rows).withColumn("copy", F.lit(True)), ["doc_id", "text_key"], "left")

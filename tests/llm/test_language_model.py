@@ -7,7 +7,6 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from clickpath.llm import language_model
 from clickpath.llm.language_model import STRENGTH, score_documents, with_held_out_fifth
 
 # Texts made up for the test; rows without an id, repeated rows, and rows without words are among them.
@@ -45,10 +44,9 @@ def _expected():
 
 
 @pytest.mark.parametrize("block_bytes", [1 << 20, 8])
-def test_scores(spark, monkeypatch, block_bytes):
-    monkeypatch.setattr(language_model, "BLOCK_BYTES", block_bytes)
+def test_scores(spark, block_bytes):
     docs = spark.createDataFrame(ROWS, "doc_id long, text string, held_out boolean")
-    got = [(r[0] or 0, *r[1:5], round(r[5], 8), round(r[6], 8)) for r in score_documents(docs).collect()]
+    got = [(r[0] or 0, *r[1:5], round(r[5], 8), round(r[6], 8)) for r in score_documents(docs, block_bytes=block_bytes).collect()]
     assert sorted(got) == _expected()
 
 
