@@ -6,14 +6,14 @@ documents keep the same one with a probability equal to their generalised Jaccar
 smaller weights over sum of the larger), so the share of equal samples estimates it.
 
 Defined results: texts with under five words have one term, their whole word sequence; null texts, empty
-texts and texts without words share one fingerprint, which is unlike all others.
+texts and texts without words share one fingerprint, which is unlike all others; repeated rows have equal
+fingerprints; an empty table gives no rows.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
-from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -29,22 +29,30 @@ from clickpath.sources.tables import read_table
 
 SAMPLES = 64
 _U = np.uint64
-_SPREAD = 0xD6E8FEB86659FD93
+_OTHERS = _U(0xD6E8FEB86659FD93), _U(0xA0761D6478BD642F)
 
-#: Gamma variables are looked up in a table of this many draws.
-DRAWS = 1 << 16
-_NAME = _U((1 << 48) - 1)
 
+def _uniform(x: np.ndarray) -> np.ndarray:
+    """Numbers between 0 and 1 from 64-bit keys."""
+    return ((x >> _U(11)).astype(np.float64) + 0.5) * 2.0**-53
 
-@cache
-def _draws() -> tuple[np.ndarray, ...]:
-    """Draws of r and c (gamma, shape 2) and b (uniform), and the place of each among all scores of weight 1."""
-    rng = np.random.Generator(np.random.PCG64(20250101))
-    r, c, b = rng.gamma(2, size=DRAWS), rng.gamma(2, size=DRAWS), rng.random(DRAWS)
-    score = np.log(c) + r * b - r
-    places = np.empty(DRAWS, dtype=_U)
-    places[np.argsort(score)] = np.arange(DRAWS, dtype=_U)
-    return r, np.log(c), b, np.sort(score), places << _U(48)
+
+def weighted_scores(x: np.ndarray, log_weights: np.ndarray) -> np.ndarray:
+    """Scores of terms with a weight over 1, on the scale of ``x``, their scores at weight 1.
+
+    A term of weight 1 has the score c * exp(-r * (1 - b)), where r and c are gamma variables of shape 2 and b is
+    uniform. That product is exponentially distributed, so the key itself gives it as a uniform number. Given the
+    product, r * (1 - b) and r * b follow from two more uniform numbers. Each level that the weight reaches then
+    divides the score by exp(r); two weights that reach the same level have the same score.
+    """
+    score = -np.log1p(-_uniform(x))
+    above = np.log1p(-np.log(_uniform(mixed(x + _OTHERS[0]))) / score)
+    below = -np.log(_uniform(mixed(x + _OTHERS[1])))
+    r = above + below
+    level = np.floor((log_weights + below) / r)
+    # Single precision hides the last bits, in which processors may differ.
+    lower = (-np.expm1(-score * np.exp(-r * level))).astype(np.float32).astype(np.float64)
+    return np.where(level > 0, (np.minimum(lower, 1 - 2.0**-24) * 2.0**64).astype(_U), x)
 
 
 def weighted_terms(keys: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -61,28 +69,22 @@ def weighted_terms(keys: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np
 
 def sample_terms(keys: np.ndarray, weights: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """16-bit samples, one row per document; zeros for documents without terms."""
-    r, log_c, b, score, places = _draws()
     out = np.zeros((len(starts) - 1, SAMPLES), dtype=np.uint16)
     full = np.flatnonzero(np.diff(starts) > 0)
     if not len(full):
         return out
     heavy = np.flatnonzero(weights > 1)
-    log_w = np.log(weights[heavy])
-    turned, packed, begins = np.empty_like(keys), np.empty_like(keys), starts[full]
+    log_weights = np.log(weights[heavy])
+    scores, high, begins = np.empty_like(keys), np.empty_like(keys), starts[full]
     for k in range(SAMPLES):
-        factor = mixed(np.array([k + 1], dtype=_U)) | _U(1)
-        np.multiply(keys, factor, out=turned)
-        at = (turned >> _U(48)).astype(np.int32)
-        np.take(places, at, out=packed, mode="clip")
-        turned &= _NAME
-        packed |= turned
+        one, two = mixed(np.array([2 * k + 1, 2 * k + 2], dtype=_U)) | _U(1)
+        np.multiply(keys, one, out=scores)
+        np.right_shift(scores, _U(32), out=high)
+        scores ^= high
+        scores *= two
         if len(heavy):
-            i = at[heavy]
-            level = np.floor(log_w / r[i] + b[i])
-            place = np.searchsorted(score, log_c[i] - r[i] * (level - b[i]) - r[i])
-            name = turned[heavy] + level.astype(np.int64).astype(_U) * _U(_SPREAD)
-            packed[heavy] = np.minimum(place, DRAWS - 1).astype(_U) << _U(48) | name & _NAME
-        out[full, k] = mixed((np.minimum.reduceat(packed, begins) & _NAME) + _U(1)) >> _U(48)
+            scores[heavy] = weighted_scores(scores[heavy], log_weights)
+        out[full, k] = mixed(np.minimum.reduceat(scores, begins)) >> _U(48)
     return out
 
 
