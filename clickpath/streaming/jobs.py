@@ -22,7 +22,7 @@ from clickpath.session import fresh_dir
 from clickpath.sources.lake import scan_lake
 from clickpath.sources.tables import stream_table
 from clickpath.sources.topic import ParquetTopic
-from clickpath.streaming.landing import land_events, recover_rejects
+from clickpath.streaming.landing import land_events, recover_rejects, spread_hours
 from clickpath.streaming.sinks import changelog_writer, fold_changes, latest_rows, run_available, write_changes
 
 # Sketch precision for streaming distinct counts: 2^14 registers, about 0.8% relative standard error.
@@ -126,8 +126,8 @@ def reland_rejected_messages(spark: SparkSession, root: str, work: str | None =
     """
     work = work or fresh_dir(spark, "reland")
     found = recover_rejects(_messages_stream(spark, root))
-    events = found.where("recovered").drop("value").repartition("dt")
-    lake_sink = events.writeStream.format("json").option("ignoreNullFields", "false").partitionBy("dt").option("path", f"{work}/lake")
+    events = found.where("recovered").drop("value")
+    lake_sink = spread_hours(events, "offset").writeStream.format("json").option("ignoreNullFields", "false").partitionBy("dt").option("path", f"{work}/lake")
     run_available(lake_sink, f"{work}/checkpoint/lake")
     run_available(found.where("NOT recovered").writeStream.format("parquet").option("path", f"{work}/rejects"), f"{work}/checkpoint/rejects")
     rejects = spark.read.schema(found.schema).parquet(f"{work}/rejects").drop("value")

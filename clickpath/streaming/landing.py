@@ -1,13 +1,14 @@
 """Continuous landing of the event topic into the hour-partitioned JSON lake.
 
-Each message is decoded once.  Landable messages are written as JSON under
+Landable messages are written as JSON under
 ``dt=<hour>`` with their topic identity (``source_partition``,
 ``source_offset``), so equal offsets of different partitions never collide;
 others go with their raw bytes and a reason to a rejects dataset.  Both file
 sinks keep a ``_spark_metadata`` log that pairs with the checkpoint: a rerun on
 the same checkpoint neither lands nor rejects a message twice, and readers of
 the lake root see only committed files.  No watermark: a late event lands in
-the hour of its own time, however late.
+the hour of its own time, however late.  The two sinks read the topic each for
+itself; :func:`land_with_audit` writes both from one read.
 """
 
 from __future__ import annotations
@@ -25,6 +26,15 @@ from clickpath.sources.lake import scan_lake, write_lake
 OFFSETS_PER_TASK = 100_000
 
 
+def spread_hours(events: DataFrame, offset: str, offsets_per_task: int = OFFSETS_PER_TASK) -> DataFrame:
+    """Deals the events of an hour over write tasks by ranges of their offset.
+
+    So many tasks write a busy hour, and a quiet one gets a single file.
+    """
+    tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return events.repartition(tasks, "dt", F.floor(F.col(offset) / offsets_per_task))
+
+
 def route_messages(envelope: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split decoded messages into (landed events, rejects)."""
     decoded = with_decoded_payload(envelope.select("value", "partition", "offset"))
@@ -45,13 +55,9 @@ def land_events(envelope: DataFrame, lake_root: str, rejects_root: str, checkpoi
     With ``available_now`` both queries process what the topic holds and stop
     (a scheduled backfill); otherwise they run continuously on the given
     processing-time trigger.
-
-    The messages of an hour are dealt over write tasks by ranges of their offset,
-    so many tasks write a busy hour and a quiet one gets a single file.
     """
     landed, rejected = route_messages(envelope)
-    tasks = int(envelope.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = landed.repartition(tasks, "dt", F.floor(F.col("source_offset") / offsets_per_task))
+    dealt = spread_hours(landed, "source_offset", offsets_per_task)
     writers = [
         dealt.writeStream.format("json").option("ignoreNullFields", "false").partitionBy("dt")
         .option("path", lake_root).option("checkpointLocation", f"{checkpoint_root}/landed"),
