@@ -1,17 +1,21 @@
 """Removal of lines that resemble an earlier line, by an exact set-similarity join.
 
-The tokens of a line are its five-word shingles, ordered from rare to frequent. Two lines with a Jaccard
-similarity of 0.8 or more must share a token among the first few of each, so only lines that meet in such a
-prefix are compared, and only if their sizes and the places of the shared token still allow the similarity.
-Lines with the same tokens are one entry throughout.
+The tokens of a line are its five-word shingles. Two lines with a Jaccard similarity of 0.8 or more share a
+token among the first few of each, whatever order all tokens are put in. This serves twice:
 
-A line goes if any line before it, in the order of documents and lines, is similar. One match is enough, so
-entries are first compared with the earliest ones that share a token with them; only those without a match
-there are compared with all the others before them.
+1. With tokens in the order of their hashes, lines that share no such token with another line are set aside.
+2. The tokens of the lines left are counted and ordered from rare to frequent. Only lines that meet in this
+   shorter list of rare tokens are compared, and only if their sizes and the places of the shared token still
+   allow the similarity.
+
+Lines with the same tokens are one entry throughout. A line goes if any line before it, in the order of
+documents and lines, is similar. One match is enough, so entries are first compared with the earliest ones that
+share a token with them; only those without a match there are compared with all the others before them.
 
 Everything is a DataFrame operation. Defined results: a null text is empty; a line with under five words is
 one token; lines without words stay; rows with the same id and text are one document and keep the same
-lines; other columns are carried along.
+lines; other columns are carried along, but for ``n_lines`` and ``n_removed``, which are replaced; an empty
+table gives an empty result.
 """
 
 from __future__ import annotations
@@ -27,42 +31,43 @@ from clickpath.sources.tables import read_table
 
 WIDTH = 5
 
-#: Tokens are counted in this many bins, which tell the frequent ones from the rest.
-BINS = 1 << 14
+#: Tokens found in more lines than this are put behind all others, by their number.
+USUAL_LINES = 16
 
 #: Earliest lines of a prefix token that others are compared with first.
 EARLIEST = 8
 
 
-def _bin(token: Column) -> Column:
-    return F.pmod(token, F.lit(BINS)).cast("int")
-
-
 def line_tokens(line: Column) -> Column:
-    """Hashes of a line's shingles."""
-    shifted = lambda w: [F.slice(w, F.lit(k + 1), F.size(w) - (WIDTH - 1)) for k in range(WIDTH)]
-    windows = lambda w: F.transform(F.arrays_zip(*shifted(w)), lambda window: F.xxhash64(window))
+    """Hashes of a line's distinct shingles, in ascending order."""
+    words = F.transform(word_array(line), lambda word: F.xxhash64(word))
+    window = lambda w: lambda first, i: F.xxhash64(first, *(F.get(w, i + k) for k in range(1, WIDTH)))
+    windows = lambda w: F.transform(F.slice(w, F.lit(1), F.size(w) - (WIDTH - 1)), window(w))
     short = lambda w: F.when(F.size(w) > 0, F.array(F.xxhash64(w))).otherwise(F.array().cast("array<bigint>"))
-    return let(word_array(line), lambda w: F.when(F.size(w) >= WIDTH, windows(w)).otherwise(short(w)))
+    return F.sort_array(F.array_distinct(let(words, lambda w: F.when(F.size(w) >= WIDTH, windows(w)).otherwise(short(w)))))
+
 
+def prefix(tokens: Column) -> Column:
+    """The first tokens of a line, of which any similar line shares one."""
+    return F.slice(tokens, F.lit(1), F.size(tokens) - F.ceil(F.size(tokens) * 4 / 5).cast("int") + 1)
 
-def token_ranks(lines: DataFrame) -> Column:
-    """An array with the rank of each bin: 0 if it holds few tokens, more the further it exceeds the average.
 
-    Only the order of tokens depends on it, so a rare token in a frequent one's bin costs time but changes no result.
-    """
-    counts = lines.select(F.explode(line_tokens(F.col("line"))).alias("token")).groupBy(_bin(F.col("token")).alias("bin")).count().collect()
-    usual = sum(n for _, n in counts) // BINS + 1
-    ranks = [0] * BINS
-    for b, n in counts:
-        ranks[b] = (8 * n // usual).bit_length()
-    return F.split(F.lit(",".join(map(str, ranks))), ",").cast("array<bigint>")
+def entries_sharing_a_token(lines: DataFrame) -> DataFrame:
+    """``entry`` of all lines that share a token of their ``prefix`` with another entry."""
+    entries = lines.where("size > 3").groupBy("entry").agg(F.first("prefix").alias("prefix"))
+    shown = entries.select("entry", F.explode("prefix").alias("token"))
+    shared = shown.groupBy("token").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("token")
+    return shown.join(shared, "token").select("entry").distinct()
 
 
-def ordered_tokens(line: Column, ranks: Column) -> Column:
-    """A line's distinct tokens, rare ones first."""
-    key = lambda t: F.shiftleft(F.get(ranks, _bin(t)), 56).bitwiseOR(F.shiftrightunsigned(t, 8))
-    return F.sort_array(F.transform(F.array_distinct(line_tokens(line)), key))
+def rare_first(entries: DataFrame) -> DataFrame:
+    """Puts the frequent ones of each entry's ``tokens`` last, by the number of entries that have them."""
+    each = entries.select("entry", F.explode("tokens").alias("token"))
+    frequent = each.groupBy("token").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > USUAL_LINES)
+    own = join_dimension(each, stored(frequent, "lines"), "token").groupBy("entry").agg(F.sort_array(F.collect_list(F.struct("n", "token"))).alias("__frequent"))
+    last = F.col("__frequent.token")
+    ordered = F.when(last.isNull(), F.col("tokens")).otherwise(F.concat(F.array_except("tokens", last), last))
+    return entries.join(own, "entry", "left").withColumn("tokens", ordered).drop("__frequent")
 
 
 def _overlap_allows(a: str, b: str) -> Column:
@@ -72,9 +77,15 @@ def _overlap_allows(a: str, b: str) -> Column:
     return (5 * size_a >= 4 * size_b) & (5 * size_b >= 4 * size_a) & (9 * left >= 4 * (size_a + size_b))
 
 
+def _meeting(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Pairs of an entry of ``a`` and an earlier one of ``b`` that share a prefix token and may be similar."""
+    same = (F.col("a.token") == F.col("b.token")) & (F.col("b.place") < F.col("a.place")) & _overlap_allows("a", "b")
+    return a.alias("a").join(b.alias("b"), same).select(F.col("a.entry").alias("entry"), F.col("b.entry").alias("earlier")).distinct()
+
+
 def _verified(pairs: DataFrame, tokens: DataFrame) -> DataFrame:
     """Entries of ``pairs`` (``entry``, ``earlier``) whose Jaccard similarity is 0.8 or more."""
-    pairs = pairs.distinct().join(tokens.withColumnRenamed("tokens", "__a"), "entry")
+    pairs = pairs.join(tokens.select("entry", F.col("tokens").alias("__a")), "entry")
     pairs = pairs.join(tokens.select(F.col("entry").alias("earlier"), F.col("tokens").alias("__b")), "earlier")
     common = F.size(F.array_intersect("__a", "__b"))
     return pairs.where(100 * common >= 80 * (F.size("__a") + F.size("__b") - common)).select("entry").distinct()
@@ -83,29 +94,21 @@ def _verified(pairs: DataFrame, tokens: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``__row`` and ``line_no`` (from 0) of every line that resembles an earlier one; ``docs`` has ``__row``."""
     lines = docs.select("__row", "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    ranks = token_ranks(lines)
     place = F.struct(F.col("doc_id"), F.col("__row"), F.col("line_no"))
-    keyed = lines.withColumn("tokens", ordered_tokens(F.col("line"), ranks)).where(F.size("tokens") > 0)
-    size = F.size("tokens")
-    prefix = F.slice("tokens", F.lit(1), size - F.ceil(size * 4 / 5).cast("int") + 1)
-    every = stored(keyed.select(place.alias("place"), F.xxhash64("tokens").alias("entry"), size.alias("size"), prefix.alias("prefix")), "lines")
-    firsts = every.groupBy("entry").agg(F.min("place").alias("place"), F.first("size").alias("size"), F.first("prefix").alias("prefix"))
-    firsts = stored(firsts, "lines")
-
-    shown = firsts.where("size > 3").select("entry", "place", "size", F.posexplode("prefix").alias("at", "token"))
-    shared = shown.groupBy("token").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("token")
-    shown = stored(shown.join(shared, "token"), "lines")
+    keyed = lines.select(place.alias("place"), line_tokens(F.col("line")).alias("tokens")).where(F.size("tokens") > 0)
+    every = stored(keyed.select("place", F.xxhash64("tokens").alias("entry"), F.size("tokens").alias("size"), prefix(F.col("tokens")).alias("prefix")), "lines")
+    firsts = every.groupBy("entry").agg(F.min("place").alias("place"))
 
-    wanted = shown.select("entry", "place").distinct().select("entry", F.col("place.__row").alias("__row"), F.col("place.line_no").alias("line_no"))
-    texts = join_dimension(docs.select("__row", "text").distinct(), stored(wanted, "lines"), "__row")
-    tokens = texts.select("entry", ordered_tokens(F.get(F.split("text", "\n"), F.col("line_no")), ranks).alias("tokens"))
-    tokens = stored(tokens, "lines")
+    near = stored(firsts.join(entries_sharing_a_token(every), "entry").select("entry", "place", F.col("place.__row").alias("__row"), F.col("place.line_no").alias("line_no")), "lines")
+    texts = join_dimension(docs.select("__row", "text"), near, "__row")
+    tokens = texts.select("entry", "place", line_tokens(F.get(F.split("text", "\n"), F.col("line_no"))).alias("tokens"))
+    tokens = stored(tokens.dropDuplicates(["entry"]), "lines")
 
+    shown = stored(rare_first(tokens).select("entry", "place", F.size("tokens").alias("size"), F.posexplode(prefix(F.col("tokens"))).alias("at", "token")), "lines")
     early = shown.withColumn("__n", F.row_number().over(W.partitionBy("token").orderBy("place"))).where(F.col("__n") <= EARLIEST)
-    meet = lambda a, b: a.alias("a").join(b.alias("b"), (F.col("a.token") == F.col("b.token")) & (F.col("b.place") < F.col("a.place")) & _overlap_allows("a", "b")).select(F.col("a.entry").alias("entry"), F.col("b.entry").alias("earlier"))
-    found = stored(_verified(meet(shown, early), tokens), "lines")
+    found = stored(_verified(_meeting(shown, early), tokens), "lines")
     rest = shown.join(found, "entry", "left_anti")
-    found = found.unionByName(_verified(meet(rest, shown), tokens))
+    found = found.unionByName(_verified(_meeting(rest, shown), tokens))
 
     status = firsts.join(found.withColumn("__gone", F.lit(True)), "entry", "left").select("entry", F.col("place").alias("first"), "__gone")
     out = every.select("place", "entry").join(status, "entry").where(F.col("__gone") | (F.col("place") != F.col("first")))
