@@ -7,9 +7,12 @@ taken for each run so that two runs never share files.
 
 from __future__ import annotations
 
+import itertools
 import os
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,9 +55,35 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return path
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Writes a result to the shared folder and reads it back: cuts the lineage, and is computed once."""
+#: Has Spark delete the shuffle files of a query as soon as it ends, not when the JVM next collects garbage.
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
     spark = df.sparkSession
-    path = f"{fresh_dir(spark, purpose)}/data"
-    df.write.parquet(path)
+    before = spark.conf.get(_SHUFFLE_CLEANUP, "false")
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Writes a result to the shared folder and reads it back: cuts the lineage, and is computed once."""
+    return _written(df, f"{fresh_dir(df.sparkSession, purpose)}/data")
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function that works like ``stored``; its tables are deleted at the end of the block.
+
+    What the block returns must be stored by then, as it can no longer read them.
+    """
+    folder, numbers = fresh_dir(spark, purpose), itertools.count()
+    try:
+        yield lambda df: _written(df, f"{folder}/{next(numbers)}")
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
