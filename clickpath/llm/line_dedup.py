@@ -3,7 +3,7 @@
 The tokens of a line are its five-word shingles. Two lines with a Jaccard similarity of 0.8 or more share a
 token among the first few of each, whatever order all tokens are put in. This serves twice:
 
-1. With tokens in the order of their hashes, lines that share no such token with another line are set aside.
+1. With tokens in the order of their hashes, lines whose first tokens no other line has are set aside.
 2. The tokens of the lines left are counted and ordered from rare to frequent. Only lines that meet in this
    shorter list of rare tokens are compared, and only if their sizes and the places of the shared token still
    allow the similarity.
@@ -20,13 +20,15 @@ table gives an empty result.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from clickpath.llm.words import let, word_array
+from clickpath.llm.words import WORD, let, word_array
 from clickpath.operators.joins import join_dimension
-from clickpath.session import stored
+from clickpath.session import scratch_tables, stored
 from clickpath.sources.tables import read_table
 
 WIDTH = 5
@@ -37,6 +39,9 @@ USUAL_LINES = 16
 #: Earliest lines of a prefix token that others are compared with first.
 EARLIEST = 8
 
+#: Shared tokens are broadcast up to this size of their table.
+SHARED_BYTES = 16 << 20
+
 
 def line_tokens(line: Column) -> Column:
     """Hashes of a line's distinct shingles, in ascending order."""
@@ -52,19 +57,18 @@ def prefix(tokens: Column) -> Column:
     return F.slice(tokens, F.lit(1), F.size(tokens) - F.ceil(F.size(tokens) * 4 / 5).cast("int") + 1)
 
 
-def entries_sharing_a_token(lines: DataFrame) -> DataFrame:
-    """``entry`` of all lines that share a token of their ``prefix`` with another entry."""
-    entries = lines.where("size > 3").groupBy("entry").agg(F.first("prefix").alias("prefix"))
-    shown = entries.select("entry", F.explode("prefix").alias("token"))
+def entries_sharing_a_token(lines: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``entry`` of all lines that share a token of their ``prefix`` with another line."""
+    shown = lines.where("size > 3").select("entry", F.explode("prefix").alias("token"))
     shared = shown.groupBy("token").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("token")
-    return shown.join(shared, "token").select("entry").distinct()
+    return join_dimension(shown, keep(shared), "token", "left_semi", SHARED_BYTES).select("entry").distinct()
 
 
-def rare_first(entries: DataFrame) -> DataFrame:
+def rare_first(entries: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Puts the frequent ones of each entry's ``tokens`` last, by the number of entries that have them."""
     each = entries.select("entry", F.explode("tokens").alias("token"))
     frequent = each.groupBy("token").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > USUAL_LINES)
-    own = join_dimension(each, stored(frequent, "lines"), "token").groupBy("entry").agg(F.sort_array(F.collect_list(F.struct("n", "token"))).alias("__frequent"))
+    own = join_dimension(each, keep(frequent), "token").groupBy("entry").agg(F.sort_array(F.collect_list(F.struct("n", "token"))).alias("__frequent"))
     last = F.col("__frequent.token")
     ordered = F.when(last.isNull(), F.col("tokens")).otherwise(F.concat(F.array_except("tokens", last), last))
     return entries.join(own, "entry", "left").withColumn("tokens", ordered).drop("__frequent")
@@ -92,35 +96,35 @@ def _verified(pairs: DataFrame, tokens: DataFrame) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """``__row`` and ``line_no`` (from 0) of every line that resembles an earlier one; ``docs`` has ``__row``."""
-    lines = docs.select("__row", "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    """``__row`` and ``__gone``, the numbers (from 0) of its lines that resemble an earlier one; ``docs`` has ``__row``."""
+    # Lines without words are told by the text: a filter on the tokens would have them made twice.
+    lines = docs.select("__row", "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(F.col("line").rlike(WORD))
     place = F.struct(F.col("doc_id"), F.col("__row"), F.col("line_no"))
-    keyed = lines.select(place.alias("place"), line_tokens(F.col("line")).alias("tokens")).where(F.size("tokens") > 0)
-    every = stored(keyed.select("place", F.xxhash64("tokens").alias("entry"), F.size("tokens").alias("size"), prefix(F.col("tokens")).alias("prefix")), "lines")
-    firsts = every.groupBy("entry").agg(F.min("place").alias("place"))
+    with scratch_tables(docs.sparkSession, "lines") as keep:
+        keyed = lines.select(place.alias("place"), line_tokens(F.col("line")).alias("tokens"))
+        every = keep(keyed.select("place", F.xxhash64("tokens").alias("entry"), F.size("tokens").alias("size"), prefix(F.col("tokens")).alias("prefix")))
+        firsts = every.groupBy("entry").agg(F.min("place").alias("place"))
 
-    near = stored(firsts.join(entries_sharing_a_token(every), "entry").select("entry", "place", F.col("place.__row").alias("__row"), F.col("place.line_no").alias("line_no")), "lines")
-    texts = join_dimension(docs.select("__row", "text"), near, "__row")
-    tokens = texts.select("entry", "place", line_tokens(F.get(F.split("text", "\n"), F.col("line_no"))).alias("tokens"))
-    tokens = stored(tokens.dropDuplicates(["entry"]), "lines")
+        near = keep(firsts.join(entries_sharing_a_token(every, keep), "entry").select("entry", "place", F.col("place.__row").alias("__row"), F.col("place.line_no").alias("line_no")))
+        again = join_dimension(lines.select("__row", "line_no", "line"), near, ["__row", "line_no"])
+        tokens = keep(again.select("entry", "place", line_tokens(F.col("line")).alias("tokens")).dropDuplicates(["entry"]))
 
-    shown = stored(rare_first(tokens).select("entry", "place", F.size("tokens").alias("size"), F.posexplode(prefix(F.col("tokens"))).alias("at", "token")), "lines")
-    early = shown.withColumn("__n", F.row_number().over(W.partitionBy("token").orderBy("place"))).where(F.col("__n") <= EARLIEST)
-    found = stored(_verified(_meeting(shown, early), tokens), "lines")
-    rest = shown.join(found, "entry", "left_anti")
-    found = found.unionByName(_verified(_meeting(rest, shown), tokens))
+        shown = keep(rare_first(tokens, keep).select("entry", "place", F.size("tokens").alias("size"), F.posexplode(prefix(F.col("tokens"))).alias("at", "token")))
+        early = shown.withColumn("__n", F.row_number().over(W.partitionBy("token").orderBy("place"))).where(F.col("__n") <= EARLIEST)
+        found = keep(_verified(_meeting(shown, early), tokens))
+        rest = shown.join(found, "entry", "left_anti")
+        found = found.unionByName(_verified(_meeting(rest, shown), tokens))
 
-    status = firsts.join(found.withColumn("__gone", F.lit(True)), "entry", "left").select("entry", F.col("place").alias("first"), "__gone")
-    out = every.select("place", "entry").join(status, "entry").where(F.col("__gone") | (F.col("place") != F.col("first")))
-    return out.select("place.__row", "place.line_no")
+        status = firsts.join(found.withColumn("__gone", F.lit(True)), "entry", "left").select("entry", F.col("place").alias("first"), "__gone")
+        out = every.select("place", "entry").join(status, "entry").where(F.col("__gone") | (F.col("place") != F.col("first")))
+        return stored(out.groupBy("place.__row").agg(F.collect_set("place.line_no").alias("__gone")), "repeated-lines")
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """Takes lines that resemble an earlier one out of ``text``; adds ``n_lines`` and ``n_removed``."""
     docs = docs.withColumn("text", F.coalesce("text", F.lit("")))
     docs = docs.withColumn("__row", F.xxhash64("doc_id", "text"))
-    gone = repeated_lines(docs.select("__row", "doc_id", "text")).groupBy("__row").agg(F.collect_set("line_no").alias("__gone"))
-    out = join_dimension(docs, stored(gone, "lines"), "__row", "left")
+    out = join_dimension(docs, repeated_lines(docs.select("__row", "doc_id", "text")), "__row", "left")
     lines = F.split("text", "\n")
     kept = F.filter(lines, lambda _, i: ~F.coalesce(F.array_contains("__gone", i), F.lit(False)))
     out = out.withColumns({"n_lines": F.size(lines), "n_removed": F.coalesce(F.size("__gone"), F.lit(0))})
