@@ -4,7 +4,8 @@ Pages become gzip-compressed WARC records, one member each, written by Spark's o
 lost task leaves nothing behind and any file system works. Captures are indexed by their URL with the host
 reversed (``com,example,www)/path``), sorted, and packed into compressed blocks of lines. A sparse directory
 keeps the first and last key of each block: a lookup finds its blocks there and binary-searches the lines.
-Reading captures loads the archive files whole and unpacks just the byte ranges that the lines name.
+Reading captures loads the archive files whole and unpacks just the byte ranges that the lines name. Joins move
+ids and byte ranges; payloads and archives stay where they are read while the other side can be broadcast.
 
 Pages with the same payload of at least 100 bytes are stored once: that with the smallest id is the response,
 the others revisit it. Defined results: a null page is an empty payload; a null URL is indexed under ``-``;
@@ -17,7 +18,7 @@ import hashlib
 import re
 import uuid
 import zlib
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 from urllib.parse import quote, unquote
 
@@ -25,7 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpath.session import fresh_dir, stored
+from clickpath.operators.joins import join_dimension
+from clickpath.session import fresh_dir, scratch_tables, stored
 from clickpath.sources.tables import read_table
 
 LEAST_SHARED_BYTES = 100
@@ -35,6 +37,9 @@ LINES_PER_BLOCK = 3_000
 #: Pages carry no capture time; records get this one unless another is given.
 CAPTURED = "1970-01-01T00:00:00Z"
 
+#: Begins the target of records whose page has no URL.
+NO_URL = "urn:page:"
+
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 _URL = re.compile(r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/:?#]*)(?::\d+)?([^#]*)", re.I)
 
@@ -46,7 +51,7 @@ def encoded_url(url: str) -> str:
 
 def reversed_host_key(url: str | None) -> str:
     """``https://www.example.com/a?b#c`` becomes ``com,example,www)/a?b``; a URL and its encoded form have one key."""
-    if not url:
+    if not url or url.startswith(NO_URL):
         return "-"
     url = encoded_url(url)
     m = _URL.match(url)
@@ -68,7 +73,7 @@ def make_record(page_id: int, url: str | None, payload: bytes, refers_to: int |
         f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
         f"WARC-Record-ID: {record_id(page_id)}",
         f"WARC-Date: {captured}",
-        f"WARC-Target-URI: {encoded_url(url or f'urn:page:{page_id}')}",
+        f"WARC-Target-URI: {encoded_url(url or f'{NO_URL}{page_id}')}",
         f"WARC-Payload-Digest: sha256:{hashlib.sha256(payload).hexdigest()}",
         f"Page-ID: {page_id}",
         f"Page-Length: {len(payload)}",
@@ -94,11 +99,6 @@ def write_archives(pages: DataFrame, folder: str, captured: str = CAPTURED) -> N
     payload = F.coalesce(F.col("html"), F.lit(""))
     pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), payload.cast("binary").alias("payload"))
     same = F.struct(F.octet_length("payload").alias("bytes"), F.xxhash64("payload").alias("a"), F.xxhash64(F.lit("second"), "payload").alias("b"))
-    known = stored(pages.select("page_id", same.alias("same")).where(F.col("same.bytes") >= LEAST_SHARED_BYTES), "payload-keys")
-    firsts = known.groupBy("same").agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    revisits = known.join(firsts, "same").where("page_id <> refers_to").select("page_id", "refers_to").distinct()
-    rows = pages.join(revisits, "page_id", "left").select("page_id", "url", "payload", "refers_to")
-
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             out = []
@@ -111,8 +111,13 @@ def write_archives(pages: DataFrame, folder: str, captured: str = CAPTURED) -> N
                 out.append(member[:-1])
             yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["record"])
 
-    packed = rows.mapInArrow(pack, "record binary").select(F.col("record").cast("string"))
-    packed.write.option("lineSep", "\0").option("encoding", "ISO-8859-1").option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
+    with scratch_tables(pages.sparkSession, "payload-keys") as keep:
+        known = keep(pages.select("page_id", same.alias("same")).where(F.col("same.bytes") >= LEAST_SHARED_BYTES))
+        firsts = known.groupBy("same").agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1")
+        revisits = keep(known.join(firsts, "same").where("page_id <> refers_to").select("page_id", "refers_to").distinct())
+        rows = join_dimension(pages, revisits, "page_id", "left").select("page_id", "url", "payload", "refers_to")
+        packed = rows.mapInArrow(pack, "record binary").select(F.col("record").cast("string"))
+        packed.write.option("lineSep", "\0").option("encoding", "ISO-8859-1").option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
 
 
 def _members(data: bytes) -> Iterator[tuple[int, int, bytes]]:
@@ -133,7 +138,7 @@ def _members(data: bytes) -> Iterator[tuple[int, int, bytes]]:
 LINE = "url_key string, page_id long, archive string, start long, length long"
 
 
-def index_captures(spark: SparkSession, archives: str, folder: str) -> None:
+def index_captures(spark: SparkSession, archives: str, folder: str, lines_per_block: int = LINES_PER_BLOCK) -> None:
     """Writes the index of all captures in ``archives``: blocks of lines in the order of their keys."""
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,15 +147,14 @@ def index_captures(spark: SparkSession, archives: str, folder: str) -> None:
                 rows = []
                 for start, length, content in _members(data.as_py()):
                     fields, _ = parse_record(content)
-                    url = fields["WARC-Target-URI"]
-                    rows.append({"url_key": reversed_host_key(None if url.startswith("urn:page:") else url), "page_id": int(fields["Page-ID"]), "archive": path, "start": start, "length": length})
+                    rows.append({"url_key": reversed_host_key(fields["WARC-Target-URI"]), "page_id": int(fields["Page-ID"]), "archive": path, "start": start, "length": length})
                 if rows:
                     yield pa.RecordBatch.from_pylist(rows)
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            for at in range(0, len(b), LINES_PER_BLOCK):
-                rows = list(zip(*(c.to_pylist() for c in b.slice(at, LINES_PER_BLOCK).columns), strict=True))
+            for at in range(0, len(b), lines_per_block):
+                rows = list(zip(*(c.to_pylist() for c in b.slice(at, lines_per_block).columns), strict=True))
                 block = zlib.compress("\n".join("\t".join(map(str, r)) for r in rows).encode())
                 yield pa.RecordBatch.from_pylist([{"first_key": rows[0][0], "last_key": rows[-1][0], "n_lines": len(rows), "block": block}])
 
@@ -159,38 +163,61 @@ def index_captures(spark: SparkSession, archives: str, folder: str) -> None:
     lines.mapInArrow(pack, "first_key string, last_key string, n_lines long, block binary").write.parquet(folder)
 
 
-def _lines(block: bytes) -> list[list[str]]:
-    return [x.split("\t") for x in zlib.decompress(block).decode().split("\n")]
+def _lines(block: bytes, keys: Iterable[str] | None = None) -> pa.RecordBatch:
+    """The lines of a block, or those of the given keys, found by binary search."""
+    lines = [x.split("\t") for x in zlib.decompress(block).decode().split("\n")]
+    if keys is not None:
+        names, found = [x[0] for x in lines], []
+        for k in keys:
+            found += lines[bisect_left(names, k) : bisect_right(names, k)]
+        lines = found
+    columns = list(zip(*lines, strict=True)) or [()] * 5
+    kinds = [str, int, str, int, int]
+    types = [pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64()]
+    return pa.RecordBatch.from_arrays([pa.array(map(k, c), t) for k, c, t in zip(kinds, columns, types, strict=True)], ["url_key", "page_id", "archive", "start", "length"])
 
 
 def captures(index: DataFrame, urls: list[str] | None = None) -> DataFrame:
-    """Index lines of the given URLs, or of all captures.
+    """Index lines of the given URLs, or of all captures."""
+    if urls is not None:
+        return find_captures(index, index.sparkSession.createDataFrame([(u,) for u in urls], "url string"))
+    return index.select("block").mapInArrow(lambda batches: (_lines(x.as_py()) for b in batches for x in b.column(0)), LINE)
 
-    The directory columns decide which blocks are opened; within a block the lines are binary-searched.
+
+def find_captures(index: DataFrame, urls: DataFrame) -> DataFrame:
+    """Index lines of all URLs in the column ``url``; a URL asked for twice is found once, one without captures not at all.
+
+    Every task holds the directory, which has one line for about 3,000 captures: some 20 MB for a billion of them.
     """
-    keys = sorted({reversed_host_key(u) for u in urls}) if urls is not None else None
-    if keys is not None:
-        inside = F.lit(False)
-        for k in keys:
-            inside = inside | ((F.col("first_key") <= k) & (F.col("last_key") >= k))
-        index = index.where(inside)
+    directory = sorted(map(tuple, index.select("first_key", "last_key").distinct().collect()))
+    shared = index.sparkSession.sparkContext.broadcast(directory)
+
+    def keyed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            yield pa.RecordBatch.from_arrays([pa.array({reversed_host_key(u) for u in b.column(0).to_pylist()}, pa.string())], ["url_key"])
+
+    def placed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = shared.value
+        lasts = [last for _, last in blocks]
+        for b in batches:
+            asked: dict[tuple[str, str], list[str]] = {}
+            for key in b.column(0).to_pylist():
+                at = bisect_left(lasts, key)
+                while at < len(blocks) and blocks[at][0] <= key:
+                    asked.setdefault(blocks[at], []).append(key)
+                    at += 1
+            if asked:
+                yield pa.RecordBatch.from_pylist([{"first_key": first, "last_key": last, "keys": keys} for (first, last), keys in asked.items()])
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            for block in b.column(0):
-                lines = _lines(block.as_py())
-                if keys is not None:
-                    names, found = [x[0] for x in lines], []
-                    for k in keys:
-                        at = bisect_left(names, k)
-                        while at < len(names) and names[at] == k:
-                            found.append(lines[at])
-                            at += 1
-                    lines = found
-                if lines:
-                    yield pa.RecordBatch.from_pylist([{"url_key": k, "page_id": int(p), "archive": a, "start": int(s), "length": int(n)} for k, p, a, s, n in lines])
-
-    return index.select("block").mapInArrow(find, LINE)
+            for block, keys in zip(b.column(0), b.column(1), strict=True):
+                yield _lines(block.as_py(), keys.as_py())
+
+    # In the order of keys, a batch asks for neighbouring blocks, so that each block is sent to few batches.
+    keys = urls.select(F.col("url").cast("string")).mapInArrow(keyed, "url_key string").distinct().repartitionByRange("url_key").sortWithinPartitions("url_key")
+    asked = keys.mapInArrow(placed, "first_key string, last_key string, keys array<string>")
+    return index.join(asked, ["first_key", "last_key"]).select("block", "keys").mapInArrow(find, LINE)
 
 
 def read_captures(spark: SparkSession, archives: str, lines: DataFrame) -> DataFrame:
@@ -216,13 +243,14 @@ def read_captures(spark: SparkSession, archives: str, lines: DataFrame) -> DataF
     names = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"]
     kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.binary()]
     schema = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
-    return files.join(wanted, "archive").select("content", "ranges").mapInArrow(read, schema)
+    return join_dimension(files, stored(wanted, "byte-ranges"), "archive").select("content", "ranges").mapInArrow(read, schema)
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Archives all pages, indexes the captures, and reads every record back through the index."""
+    """Archives all pages, indexes the captures, and reads the records of every page's URL back through the index."""
     folder = fresh_dir(spark, "web-archive")
-    write_archives(read_table(spark, root, "pages"), f"{folder}/warc")
+    pages = read_table(spark, root, "pages")
+    write_archives(pages, f"{folder}/warc")
     index_captures(spark, f"{folder}/warc", f"{folder}/index")
-    lines = captures(spark.read.parquet(f"{folder}/index"))
+    lines = find_captures(spark.read.parquet(f"{folder}/index"), pages)
     return read_captures(spark, f"{folder}/warc", lines).drop("payload")
