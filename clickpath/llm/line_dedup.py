@@ -3,7 +3,8 @@
 The tokens of a line are its five-word shingles. Two lines with a Jaccard similarity of 0.8 or more share a
 token among the first few of each, whatever order all tokens are put in. This serves twice:
 
-1. With tokens in the order of their hashes, lines whose first tokens no other line has are set aside.
+1. With tokens in the order of their hashes, lines are set aside unless other lines have at least three of their
+   first tokens. For each token more that is looked at, similar lines share one more.
 2. The tokens of the lines left are counted and ordered from rare to frequent. Only lines that meet in this
    shorter list of rare tokens are compared, and only if their sizes and the places of the shared token still
    allow the similarity.
@@ -33,6 +34,9 @@ from clickpath.sources.tables import read_table
 
 WIDTH = 5
 
+#: As many of its first tokens, in the order of their hashes, does a line share with any similar one.
+SHARED_FIRST = 3
+
 #: Tokens found in more lines than this are put behind all others, by their number.
 USUAL_LINES = 16
 
@@ -52,16 +56,20 @@ def line_tokens(line: Column) -> Column:
     return F.sort_array(F.array_distinct(let(words, lambda w: F.when(F.size(w) >= WIDTH, windows(w)).otherwise(short(w)))))
 
 
-def prefix(tokens: Column) -> Column:
-    """The first tokens of a line, of which any similar line shares one."""
-    return F.slice(tokens, F.lit(1), F.size(tokens) - F.ceil(F.size(tokens) * 4 / 5).cast("int") + 1)
+def prefix(tokens: Column, shared: int = 1) -> Column:
+    """The first tokens of a line, of which any similar line has ``shared`` among its own first ones.
+
+    ``shared`` may be up to 3; lines of up to three tokens resemble only equal ones.
+    """
+    return F.slice(tokens, F.lit(1), F.size(tokens) - F.ceil(F.size(tokens) * 4 / 5).cast("int") + shared)
 
 
-def entries_sharing_a_token(lines: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """``entry`` of all lines that share a token of their ``prefix`` with another line."""
+def shared_tokens(lines: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``entry`` and ``n_shared``: over all its lines, how many tokens of their ``prefix`` another entry has in its own."""
     shown = lines.where("size > 3").select("entry", F.explode("prefix").alias("token"))
-    shared = shown.groupBy("token").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("token")
-    return join_dimension(shown, keep(shared), "token", "left_semi", SHARED_BYTES).select("entry").distinct()
+    ends = shown.groupBy("token").agg(F.min("entry").alias("a"), F.max("entry").alias("b"))
+    shared = join_dimension(shown, keep(ends.where("a != b").select("token")), "token", "left_semi", SHARED_BYTES)
+    return shared.groupBy("entry").agg(F.count(F.lit(1)).alias("n_shared"))
 
 
 def rare_first(entries: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -102,10 +110,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     place = F.struct(F.col("doc_id"), F.col("__row"), F.col("line_no"))
     with scratch_tables(docs.sparkSession, "lines") as keep:
         keyed = lines.select(place.alias("place"), line_tokens(F.col("line")).alias("tokens"))
-        every = keep(keyed.select("place", F.xxhash64("tokens").alias("entry"), F.size("tokens").alias("size"), prefix(F.col("tokens")).alias("prefix")))
-        firsts = every.groupBy("entry").agg(F.min("place").alias("place"))
+        every = keep(keyed.select("place", F.xxhash64("tokens").alias("entry"), F.size("tokens").alias("size"), prefix(F.col("tokens"), SHARED_FIRST).alias("prefix")))
+        firsts = every.groupBy("entry").agg(F.min("place").alias("place"), F.count(F.lit(1)).alias("n_lines"))
 
-        near = keep(firsts.join(entries_sharing_a_token(every, keep), "entry").select("entry", "place", F.col("place.__row").alias("__row"), F.col("place.line_no").alias("line_no")))
+        similar = firsts.join(shared_tokens(every, keep), "entry").where(F.col("n_shared") >= SHARED_FIRST * F.col("n_lines"))
+        near = keep(similar.select("entry", "place", F.col("place.__row").alias("__row"), F.col("place.line_no").alias("line_no")))
         again = join_dimension(lines.select("__row", "line_no", "line"), near, ["__row", "line_no"])
         tokens = keep(again.select("entry", "place", line_tokens(F.col("line")).alias("tokens")).dropDuplicates(["entry"]))
 
