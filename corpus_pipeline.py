@@ -21,15 +21,24 @@ from clickpath.session import stored
 from clickpath.sources.tables import read_table
 
 
+def _own_columns(docs: DataFrame) -> DataFrame:
+    """Puts all columns but id and text in ``__own``, where no operator's column can replace them."""
+    return docs.select("doc_id", "text", F.struct(F.lit(0).alias("__"), *(c for c in docs.columns if c not in ("doc_id", "text"))).alias("__own"))
+
+
+def _restored(out: DataFrame, columns: list[str]) -> DataFrame:
+    return out.select(*(F.col(c) if c in ("doc_id", "text") else F.col("__own")[c].alias(c) for c in columns))
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that the base checks or a learned rule reject."""
     rules = fit_quality_rules(docs, read_table(spark, folder, "labels"))
-    return judge_documents(docs, rules).where("kept").select(docs.columns)
+    return _restored(judge_documents(_own_columns(docs), rules).where("kept"), docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Takes repeated lines out of the texts; documents without a word left go."""
-    out = remove_repeated_lines(docs).where(F.col("text").rlike(WORD))
+    out = _restored(remove_repeated_lines(_own_columns(docs)).where(F.col("text").rlike(WORD)), docs.columns)
     return out.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
