@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ from clickpath.sources.lake import scan_lake, write_lake
 from clickpath.sources.topic import ParquetTopic
 
 BATCH_FIELDS = ["user_id", "product_id", "action", "timestamp"]
+COPIES_AT_ONCE = 16
 VALIDATION_REASONS = ("missing_user_id", "bad_product_id", "missing_action", "bad_timestamp")
 
 
@@ -64,6 +67,12 @@ def validate_event_batches(spark: SparkSession, root: str) -> DataFrame:
     return tagged.select("archive_key", "line_no", "valid", "reason")
 
 
+def _write_in_order(lines: DataFrame, archive: str, order: list[str], path: str) -> None:
+    """Writes many archives by one job, each to a folder of its own below ``path``, with lines in order."""
+    dealt = lines.repartitionByRange(archive, *order).sortWithinPartitions(archive, *order)
+    dealt.select(archive, *BATCH_FIELDS).write.partitionBy(archive).options(**WRITE_OPTIONS).mode("errorifexists").csv(path)
+
+
 def archive_batches(lines: DataFrame, archive_root: str, keep_existing: bool = False) -> list[str]:
     """Write each batch as CSV with a header under ``<archive_root>/batch/csv_<stamp>.csv``.
 
@@ -77,15 +86,7 @@ def archive_batches(lines: DataFrame, archive_root: str, keep_existing: bool = F
     named = lines.withColumn("__archive", F.regexp_extract("archive_key", r"([^/]+)$", 1))
     if keep_existing:
         named = named.where(~F.col("__archive").isin(folder_names(spark, f"{archive_root.rstrip('/')}/batch")))
-    (
-        named.repartitionByRange("__archive", "line_no")
-        .sortWithinPartitions("__archive", "line_no")
-        .select("__archive", *BATCH_FIELDS)
-        .write.partitionBy("__archive")
-        .options(**WRITE_OPTIONS)
-        .mode("errorifexists")
-        .csv(staging)
-    )
+    _write_in_order(named, "__archive", ["line_no"], staging)
     fs, stage_path = _fs(spark, staging)
     jvm = spark.sparkContext._jvm
     moves = []
@@ -106,38 +107,60 @@ def archive_batches(lines: DataFrame, archive_root: str, keep_existing: bool = F
     return [t for _, t in moves]
 
 
+def _archive_name() -> Column:
+    """The archive that a line was read from, by the folder of its file."""
+    return F.regexp_extract("_metadata.file_path", r"/(?:archive=)?([^/]+)/[^/]+$", 1)
+
+
+def _rewritten(spark: SparkSession, content: str) -> list[str]:
+    return [name.removeprefix("archive=") for name in folder_names(spark, content) if "=" in name]
+
+
 def read_archives(spark: SparkSession, archive_root: str) -> DataFrame:
     """All archived lines: ``archive_key`` (``batch/<archive>``) and the event fields as text."""
     root = archive_root.rstrip("/")
     content = pending_content(spark, root)
-    rewritten = [name.removeprefix("archive=") for name in folder_names(spark, content) if "=" in name] if content else []
+    rewritten = _rewritten(spark, content) if content else []
     paths = [f"{root}/batch/{name}" for name in folder_names(spark, f"{root}/batch") if name not in rewritten]
     paths += [f"{content}/archive={name}" for name in rewritten]
     if not paths:
         return spark.createDataFrame([], "archive_key string, " + ", ".join(f"{c} string" for c in BATCH_FIELDS))
     lines = spark.read.options(**READ_OPTIONS).schema(BATCH_CSV_SCHEMA).csv(paths)
-    archive = F.regexp_extract("_metadata.file_path", r"/(?:archive=)?([^/]+)/[^/]+$", 1)
-    return lines.select(F.concat(F.lit("batch/"), archive).alias("archive_key"), *BATCH_FIELDS)
+    return lines.select(F.concat(F.lit("batch/"), _archive_name()).alias("archive_key"), *BATCH_FIELDS)
 
 
 def erase_from_archives(spark: SparkSession, archive_root: str, erased: Column) -> list[str]:
-    """Rewrites the archives that hold lines for which ``erased`` is true, without these; returns their names."""
+    """Rewrites the archives that hold lines for which ``erased`` is true, without these; returns their names.
+
+    One job writes the new content of all archives aside. Copying it into place takes a small job for each archive, as
+    each has a folder of its own; ``COPIES_AT_ONCE`` of them run side by side.
+    """
     root = archive_root.rstrip("/")
 
+    def at_once(copy: Callable[[str], None], names: list[str]) -> None:
+        with ThreadPoolExecutor(COPIES_AT_ONCE) as pool:
+            list(pool.map(copy, names))
+
     def put(content: str) -> None:
-        for name in folder_names(spark, content):
-            if "=" in name:
-                rows = spark.read.options(**READ_OPTIONS).schema(BATCH_CSV_SCHEMA).csv(f"{content}/{name}")
-                write_csv(rows, f"{root}/batch/{name.removeprefix('archive=')}")
+        def copy(name: str) -> None:
+            rows = spark.read.options(**READ_OPTIONS).schema(BATCH_CSV_SCHEMA).csv(f"{content}/archive={name}")
+            write_csv(rows, f"{root}/batch/{name}")
+
+        at_once(copy, _rewritten(spark, content))
 
     finish_rewrite(spark, root, put)
     hit = read_archives(spark, root).where(erased).select("archive_key").distinct()
     names = [r.archive_key.removeprefix("batch/") for r in hit.collect()]  # one per batch run
 
     def write(path: str) -> None:
-        for name in names:
-            rows = spark.read.options(**READ_OPTIONS).schema(BATCH_CSV_SCHEMA).csv(f"{root}/batch/{name}")
-            write_csv(rows.where(~F.coalesce(erased, F.lit(False))), f"{path}/content/archive={name}")
+        # A file is read by one task, so these numbers keep its lines in order.
+        order = {"__file": F.col("_metadata.file_name"), "__line": F.monotonically_increasing_id()}
+        lines = spark.read.options(**READ_OPTIONS).schema(BATCH_CSV_SCHEMA).csv([f"{root}/batch/{name}" for name in names])
+        kept = lines.withColumns({"archive": _archive_name(), **order}).where(~F.coalesce(erased, F.lit(False)))
+        _write_in_order(kept, "archive", list(order), f"{path}/content")
+        emptied = set(names).difference(_rewritten(spark, f"{path}/content"))
+        nothing = spark.createDataFrame([], BATCH_CSV_SCHEMA)
+        at_once(lambda name: write_csv(nothing, f"{path}/content/archive={name}"), sorted(emptied))
 
     if names:
         store_rewrite(spark, root, write)

@@ -181,3 +181,18 @@ def test_a_catalog_export_with_another_header_is_refused(spark, scratch_dir):
     spark.createDataFrame([(1, "A", "Books", "5.0")], "product_id int, name string, category string, price string").write.csv(f"{scratch_dir}/bad", header=True)
     with pytest.raises(Exception, match="header"):
         conform_catalog_export(spark, f"{scratch_dir}/bad").collect()
+
+
+def test_one_job_stores_what_is_left_of_all_archives(spark, scratch_dir, monkeypatch):
+    # Invented lines: each archive holds visitor "gone", and the last one nobody else.
+    rows = [(f"csv_{k}.csv", n, "gone" if n == 3 or k == 5 else f"u{n}", "1", "click", "t") for k in range(6) for n in range(9)]
+    lines = spark.createDataFrame(rows, "archive_key string, line_no int, user_id string, product_id string, action string, timestamp string")
+    batch_archives.archive_batches(lines, scratch_dir)
+    written, write = [], batch_archives.write_csv
+    monkeypatch.setattr(batch_archives, "write_csv", lambda df, path: (written.append(path), write(df, path)))
+    names = batch_archives.erase_from_archives(spark, scratch_dir, F.col("user_id") == "gone")
+    assert sorted(names) == [f"csv_{k}.csv" for k in range(6)]
+    assert [path.rsplit("=", 1)[1] for path in written if "/content/" in path] == ["csv_5.csv"]
+    for k in range(6):
+        left = spark.read.option("header", "true").csv(f"{scratch_dir}/batch/csv_{k}.csv").collect()
+        assert [r[0] for r in left] == ([] if k == 5 else [f"u{n}" for n in range(9) if n != 3])
