@@ -116,7 +116,7 @@ def rewrite_hours(spark: SparkSession, root: str, hours: list[str], change: Call
 
     def write(path: str) -> None:
         new = change(old).select("dt", "value").unionByName(blank)
-        cluster_for_write(new, "dt").write.partitionBy("dt").text(f"{path}/content")
+        cluster_for_write(new, "dt").write.partitionBy("dt").option("compression", "lz4").text(f"{path}/content")
         for name, table in (also or {}).items():
             table(old).write.parquet(f"{path}/{name}")
         if set(_lines(spark, root).inputFiles()) != seen:

@@ -196,3 +196,16 @@ def test_one_job_stores_what_is_left_of_all_archives(spark, scratch_dir, monkeyp
     for k in range(6):
         left = spark.read.option("header", "true").csv(f"{scratch_dir}/batch/csv_{k}.csv").collect()
         assert [r[0] for r in left] == ([] if k == 5 else [f"u{n}" for n in range(9) if n != 3])
+
+
+def test_content_stored_aside_takes_less_space(spark, scratch_dir, monkeypatch):
+    rows = [("2025-01-01-10", f"u{n}", n, "click", "2025-01-01T10:00:00") for n in range(5000)]
+    _write(spark, scratch_dir, rows)
+    size = lake_files(spark, scratch_dir).agg(F.sum("length")).first()[0]
+    with monkeypatch.context() as m:
+        m.setattr(lakes, "_put_hours", lambda *_: _fail)
+        with pytest.raises(KeyboardInterrupt):
+            rewrite_hours(spark, scratch_dir, ["2025-01-01-10"], lambda lines: lines)
+    aside = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.txt*").load(f"{scratch_dir}/_rewrites")
+    assert 0 < aside.agg(F.sum("length")).first()[0] < size / 2
+    assert _read(spark, scratch_dir) == Counter(rows)
