@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from clickpath.functions.events import format_event_time
 from clickpath.functions.messages import event_fields, with_decoded_payload, with_json_object
 from clickpath.schemas import LANDED_EVENT_SCHEMA
+from clickpath.session import scratch_tables
 from clickpath.sources.folders import folder_names, path_exists
 from clickpath.sources.lake import scan_lake, write_lake
 
@@ -81,12 +82,17 @@ def land_with_audit(envelope: DataFrame, lake_root: str, rejects_root: str, audi
     Each micro-batch writes its rejects, its events and last its counts per topic partition, so the audit can be read
     while the query runs. The lake is a batch-owned one, which maintenance jobs may rewrite. A micro-batch that is
     repeated after a failure replaces its rejects and counts, and leaves out the events that it has landed before.
+    Decoded messages are stored on the shared folder while their micro-batch runs, so that tasks read them in file
+    splits of limited size, however large the files of the topic are.
     Without ``processing_time`` the query handles what the topic holds and stops.
     """
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        decoded = with_decoded_payload(batch.select("topic", "partition", "offset", "value")).persist()
+        with scratch_tables(batch.sparkSession, "decoded-messages") as store:
+            land_decoded(store(with_decoded_payload(batch.select("topic", "partition", "offset", "value"))), batch_id)
+
+    def land_decoded(decoded: DataFrame, batch_id: int) -> None:
+        spark = decoded.sparkSession
         good = F.col("reason").isNull()
         events = decoded.where(good).select(
             F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
@@ -104,7 +110,6 @@ def land_with_audit(envelope: DataFrame, lake_root: str, rejects_root: str, audi
             F.count_if(good).alias("landed"), F.count_if(~good).alias("rejected"),
         )
         counts.write.mode("overwrite").parquet(f"{audit_root}/batch={batch_id}")
-        decoded.unpersist()
 
     writer = envelope.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
     query = (writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)).start()

@@ -56,6 +56,23 @@ def test_restart_late_events_rejects_and_equal_offsets(spark, scratch_dir):
     assert is_streamed_root(spark, f"{scratch_dir}/lake")
 
 
+def test_audited_landing_reads_messages_from_files(spark, scratch_dir, monkeypatch):
+    """Messages are not cached, where a task would read all that a file of the topic holds."""
+    event = b'{"user_id":"u","product_id":1,"action":"click","timestamp":"2024-09-01T10:00:00"}'
+    _publish(spark, f"{scratch_dir}/topic", [_message(0, 0, event), _message(0, 1, b"{")])
+    plans = []
+
+    def write(events, root):
+        plans.append(events._jdf.queryExecution().executedPlan().toString())
+        write_lake(events, root)
+
+    monkeypatch.setattr(landing, "write_lake", write)
+    paths = [f"{scratch_dir}/{name}" for name in ("lake", "rejects", "audit", "checkpoint")]
+    landing.land_with_audit(ParquetTopic(f"{scratch_dir}/topic").read_stream(spark), *paths)
+    assert len(plans) == 1 and "FileScan parquet" in plans[0] and "InMemoryTableScan" not in plans[0]
+    assert [(r.messages, r.landed, r.rejected) for r in landing.landing_audit(spark, paths[2]).collect()] == [(2, 1, 1)]
+
+
 def test_batch_writes_refuse_a_streamed_root(spark, scratch_dir):
     import pytest
 
