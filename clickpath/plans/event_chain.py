@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +16,16 @@ from clickpath.schemas import CATALOG_TEXT_SCHEMA, LANDED_EVENT_SCHEMA
 from clickpath.session import use_utc
 from clickpath.sources.files import read_csv
 from clickpath.sources.lake import scan_lake
+from clickpath.sources.layout import ROWS_PER_TASK
 from clickpath.sources.topic import ParquetTopic
 from clickpath.sources.warehouse import ParquetWarehouse
-from clickpath.streaming.landing import land_events
+from clickpath.streaming.landing import OFFSETS_PER_TASK, land_events
+
+
+def busiest_hour(*events: DataFrame) -> int:
+    """Events in the hour that has most of them, by the beginning of their time text."""
+    hours = [rows.select(F.translate(F.substring("timestamp", 1, 13), " ", "T").alias("hour")) for rows in events]
+    return reduce(DataFrame.unionByName, hours).groupBy("hour").count().agg(F.max("count")).first()[0] or 0
 
 
 def events_to_warehouse(live: DataFrame, lines: DataFrame, catalog_csv: str, work: str) -> DataFrame:
@@ -37,6 +46,8 @@ def events_to_warehouse(live: DataFrame, lines: DataFrame, catalog_csv: str, wor
     topic = ParquetTopic(f"{work}/topic")
     topic.write(live.select(event_json().alias("value")))
     topic.write(lines.select(event_json(product_id=int32_from_text("product_id")).alias("value")))
-    land_events(topic.read_stream(spark), f"{work}/lake", f"{work}/rejects", f"{work}/checkpoint")
+    # Each hour gets a single file, unless one is too large for that: then all are dealt out by ranges of offsets.
+    offsets = topic.next_offset(spark) if busiest_hour(live, lines) <= ROWS_PER_TASK else OFFSETS_PER_TASK
+    land_events(topic.read_stream(spark), f"{work}/lake", f"{work}/rejects", f"{work}/checkpoint", offsets_per_task=offsets)
     landed = scan_lake(spark, f"{work}/lake", LANDED_EVENT_SCHEMA)
     return run_product_activity_load(landed, products, ParquetWarehouse(f"{work}/warehouse")).result

@@ -31,6 +31,18 @@ def test_chain_gives_the_counts_of_all_landable_events(spark, odd, scratch_dir):
     assert collections.Counter(tuple(r)[:4] for r in got.collect()) == want
 
 
+def test_chain_writes_a_file_per_hour(spark, odd, scratch_dir):
+    """However many offsets the topic has; only an hour too large for one task is spread."""
+    write_csv(catalog(spark, odd), f"{scratch_dir}/catalog")
+    events = spark.range(0, 250_000, 1, 1).selectExpr(
+        "'u' user_id", "1 product_id", "'click' action", "concat('2025-01-01T1', id % 3, ':00:00') timestamp"
+    )
+    lines = events.limit(1).selectExpr("'a' archive_key", "1 line_no", "user_id", "'1' product_id", "action", "timestamp")
+    event_chain.events_to_warehouse(events, lines, f"{scratch_dir}/catalog", f"{scratch_dir}/work")
+    assert len(spark.read.json(f"{scratch_dir}/work/lake").inputFiles()) == 3
+    assert event_chain.busiest_hour(events, lines) == 83_335
+
+
 def test_chain_stops_before_publishing_without_a_batch(spark, odd, scratch_dir):
     write_csv(catalog(spark, odd), f"{scratch_dir}/catalog")
     with pytest.raises(ValueError, match="event batch"):
