@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime
 import logging
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clickpath.functions.events import dt_day
 from clickpath.plans.common import complete_lake
-from clickpath.session import stored
+from clickpath.session import fresh_dir, stored
 
 LOG = logging.getLogger(__name__)
 DAYS = 30
@@ -62,7 +62,10 @@ def score_returns(daily: DataFrame, cutoff: datetime.date) -> DataFrame:
     visitors = visitor_history(daily, cutoff)
     if examples.isEmpty():
         return visitors.select("user_id", "events", F.lit(0.5).alias("score"), "returned")
-    scored = LogisticRegression(maxIter=50).fit(examples).transform(assemble(visitors))
+    # A model read back has no training summary, whose session cannot always be sent to tasks.
+    path = f"{fresh_dir(daily.sparkSession, 'return-model')}/model"
+    LogisticRegression(maxIter=50).fit(examples).write().save(path)
+    scored = LogisticRegressionModel.load(path).transform(assemble(visitors))
     return scored.select("user_id", "events", F.round(vector_to_array("probability")[1], 6).alias("score"), "returned")
 
 

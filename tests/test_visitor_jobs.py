@@ -5,6 +5,7 @@ import json
 from collections import Counter
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from clickpath.plans import product_history, return_scores, topic_reports, visitor_export
@@ -131,6 +132,14 @@ def test_pairs_in_order(spark):
     assert return_scores.pairs_in_order(scores.where("returned"), "score") is None
 
 
+def test_scores_in_a_session_that_observed_metrics(spark, odd):
+    """Such a session cannot be sent to tasks, which a model keeps with the summary of its training."""
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 3}
+    assert all(0 <= r.score <= 1 for r in return_scores.score_returns(_days(spark, odd), return_scores.CUTOFF).collect())
+
+
 def test_later_events_change_no_score(spark, odd):
     days = _days(spark, odd)
     pick = lambda d: rows(return_scores.score_returns(d, return_scores.CUTOFF).select("user_id", "events", "score"))
